@@ -25,7 +25,9 @@ from weightwise.operators.inference import welch_t_test
 from weightwise.operators._ranges import null_safe_join
 from weightwise.operators.quantile import weighted_quantiles
 from weightwise.operators.tabulate import weighted_incidence
-from weightwise.plans.ce_units import consumer_units, income_decile, income_quintile, state_code
+from weightwise.plans import sql_parts as sql
+from weightwise.plans.ce_units import (DECILE_BREAKS, DECILE_LABELS, QUINTILE_BREAKS, QUINTILE_LABELS,
+                                       consumer_units, income_decile, income_quintile, state_code)
 from weightwise.session import stage_table, unique_path
 from weightwise.sources.tables import read_table
 
@@ -325,3 +327,125 @@ def run_giving_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFram
         "giving_in_month": giving_in_month(interviews, ledger, 12),
         "giving_by_state": giving_by_state(features, read_table(spark, data_dir, "state_names")),
     }
+
+
+# Reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+def _giving_features_sql(month_filter: str = "") -> str:
+    def total(code):
+        f = f"ucc = {code}{month_filter}"
+        return (f"CASE WHEN count(*) FILTER (WHERE {f}) = count(cost) FILTER (WHERE {f}) "
+                f"THEN sum(cost) FILTER (WHERE {f}) END")
+    qi = "(fincbtxm / 4e0)"
+    return f"""WITH units AS (
+  SELECT DISTINCT newid, finlwt21, fincbtxm, inc_rank, state, smsastat FROM ce_interviews),
+tot AS (
+  SELECT newid, {total(OTHER_GIVING)} AS total_other, {total(RELIGIOUS_GIVING)} AS total_relig,
+         {total(EDUCATIONAL_GIVING)} AS total_educ
+  FROM ce_expenditures WHERE ucc IN ({OTHER_GIVING}, {RELIGIOUS_GIVING}, {EDUCATIONAL_GIVING})
+  GROUP BY newid),
+f AS (
+  SELECT u.*, coalesce(t.total_other, 0)::DOUBLE AS total_other,
+         coalesce(t.total_relig, 0)::DOUBLE AS total_relig,
+         coalesce(t.total_educ, 0)::DOUBLE AS total_educ
+  FROM units u LEFT JOIN tot t USING (newid)),
+g AS (SELECT *, total_educ + total_other + total_relig AS total FROM f)
+SELECT newid, finlwt21, fincbtxm, inc_rank, state, smsastat, total_other, total_relig, total_educ,
+  total, {sql.bins('inc_rank', QUINTILE_BREAKS, QUINTILE_LABELS)} AS inc_quint,
+  {sql.bins('inc_rank', DECILE_BREAKS, DECILE_LABELS)} AS inc_dec,
+  {sql.ratio('total_relig', 'total')} AS pct_relig, {sql.ratio('total_other', 'total')} AS pct_other,
+  {sql.ratio('total_educ', 'total')} AS pct_educ, {sql.ratio('total', qi)} AS pct_of_income,
+  {sql.ratio('total_relig', qi)} AS pct_relig_of_income,
+  {sql.ratio('total_educ', qi)} AS pct_educ_of_income,
+  {sql.ratio('total_other', qi)} AS pct_other_of_income
+FROM g"""
+
+
+GIVING_FEATURES_SQL = _giving_features_sql()
+
+GIVING_BY_QUINTILE_SQL = f"""WITH f AS ({GIVING_FEATURES_SQL}),
+long AS (
+  SELECT inc_quint, finlwt21, 'total' AS measure, total AS x, pct_of_income AS s FROM f
+  UNION ALL SELECT inc_quint, finlwt21, 'relig', total_relig, pct_relig FROM f
+  UNION ALL SELECT inc_quint, finlwt21, 'educ', total_educ, pct_educ FROM f
+  UNION ALL SELECT inc_quint, finlwt21, 'other', total_other, pct_other FROM f),
+stats AS (
+  SELECT inc_quint, measure, avg(x) AS avg,
+    CASE WHEN count(*) = count(finlwt21)
+         THEN sum(finlwt21 * x) / sum(finlwt21) END AS wtd_avg,
+    CASE WHEN count(*) = count(finlwt21)
+         THEN sum(finlwt21 * s) FILTER (WHERE s IS NOT NULL)
+              / sum(finlwt21) FILTER (WHERE s IS NOT NULL) END AS wshare,
+    avg(s) AS ushare, count(*) AS n
+  FROM long GROUP BY inc_quint, measure),
+med AS ({sql.weighted_median('long', ['inc_quint', 'measure'], 'x', 'finlwt21', 'wtd_median')})
+SELECT s.inc_quint, s.measure, s.avg, s.wtd_avg, m.wtd_median,
+  CASE WHEN s.measure = 'total' THEN s.wshare ELSE s.ushare END AS share, s.n
+FROM stats s LEFT JOIN med m
+  ON s.inc_quint IS NOT DISTINCT FROM m.inc_quint AND s.measure = m.measure"""
+
+GIVING_ANNUALISED_SQL = f"""WITH f AS ({GIVING_FEATURES_SQL})
+SELECT inc_quint,
+  CASE WHEN count(*) = count(finlwt21) THEN 4e0 * (sum(finlwt21 * total) / sum(finlwt21)) END AS all_giving,
+  CASE WHEN count(*) = count(finlwt21) THEN 4e0 * (sum(finlwt21 * total_relig) / sum(finlwt21)) END AS relig_giving,
+  CASE WHEN count(*) = count(finlwt21) THEN 4e0 * (sum(finlwt21 * total_educ) / sum(finlwt21)) END AS educ_giving,
+  CASE WHEN count(*) = count(finlwt21) THEN 4e0 * (sum(finlwt21 * total_other) / sum(finlwt21)) END AS other_giving,
+  CASE WHEN count(*) = count(finlwt21) THEN sum(finlwt21 * fincbtxm) / sum(finlwt21) END AS avg_inc
+FROM f GROUP BY inc_quint"""
+
+GIVING_INCIDENCE_BY_STATE_SQL = f"""WITH f AS ({GIVING_FEATURES_SQL}),
+a AS (SELECT state, coalesce(sum(finlwt21) FILTER (WHERE total > 0), 0)::DOUBLE AS weight_givers,
+             coalesce(sum(finlwt21) FILTER (WHERE NOT total > 0), 0)::DOUBLE AS weight_nongivers
+      FROM f GROUP BY state)
+SELECT state, weight_givers, weight_nongivers,
+  CASE WHEN weight_givers + weight_nongivers <> 0
+       THEN 100e0 * weight_givers / (weight_givers + weight_nongivers) END AS pct_giving
+FROM a"""
+
+_BUCKET_LO = ("CASE " + " ".join(
+    f"WHEN fincbtxm >= {lo} AND fincbtxm < {hi} THEN {float(lo)!r}"
+    for lo, hi in zip(INCOME_BUCKET_BREAKS[:-1], INCOME_BUCKET_BREAKS[1:])) + " END")
+_BUCKET_HI = ("CASE " + " ".join(
+    f"WHEN fincbtxm >= {lo} AND fincbtxm < {hi} THEN {float(hi)!r}"
+    for lo, hi in zip(INCOME_BUCKET_BREAKS[:-1], INCOME_BUCKET_BREAKS[1:])) + " END")
+
+GIVING_IN_MONTH_SQL = f"""WITH f AS ({_giving_features_sql(" AND ref_mo = 12")}),
+a AS (SELECT ({_BUCKET_LO})::DOUBLE AS bucket_lo, ({_BUCKET_HI})::DOUBLE AS bucket_hi,
+        coalesce(sum(finlwt21) FILTER (WHERE total > 0), 0)::DOUBLE AS weight_givers,
+        coalesce(sum(finlwt21) FILTER (WHERE NOT total > 0), 0)::DOUBLE AS weight_nongivers
+      FROM f GROUP BY ALL)
+SELECT *, CASE WHEN weight_givers + weight_nongivers <> 0
+       THEN 100e0 * weight_givers / (weight_givers + weight_nongivers) END AS pct_giving
+FROM a"""
+
+GIVING_INCIDENCE_SQL = f"""WITH f AS ({GIVING_FEATURES_SQL}),
+t AS (SELECT 'bucket' AS grouping, ({_BUCKET_LO})::DOUBLE AS bucket_lo,
+             ({_BUCKET_HI})::DOUBLE AS bucket_hi, finlwt21, total FROM f WHERE inc_quint IS NOT NULL
+      UNION ALL
+      SELECT 'all', NULL, NULL, finlwt21, total FROM f WHERE inc_quint IS NOT NULL),
+a AS (SELECT grouping, bucket_lo, bucket_hi,
+        coalesce(sum(finlwt21) FILTER (WHERE total > 0), 0)::DOUBLE AS weight_givers,
+        coalesce(sum(finlwt21) FILTER (WHERE NOT total > 0), 0)::DOUBLE AS weight_nongivers
+      FROM t GROUP BY ALL)
+SELECT *, CASE WHEN weight_givers + weight_nongivers <> 0
+       THEN 100e0 * weight_givers / (weight_givers + weight_nongivers) END AS pct_giving
+FROM a"""
+
+GIVING_BY_STATE_SQL = f"""WITH f AS ({GIVING_FEATURES_SQL}),
+u AS (SELECT try_cast(trim(state) AS INTEGER) AS st, finlwt21, pct_of_income,
+             pct_educ_of_income + pct_other_of_income AS nonrel,
+             (pct_of_income IS NOT NULL AND isfinite(pct_of_income) AND pct_of_income >= 0
+              AND pct_of_income < 2) AS ok1,
+             (pct_educ_of_income >= 0 AND pct_educ_of_income < 2 AND pct_other_of_income >= 0
+              AND pct_other_of_income < 2) AS ok2
+      FROM f),
+a AS (SELECT st,
+  CASE WHEN count(*) FILTER (WHERE ok1) = count(finlwt21) FILTER (WHERE ok1)
+       THEN 100e0 * (sum(finlwt21 * pct_of_income) FILTER (WHERE ok1)
+                     / sum(finlwt21) FILTER (WHERE ok1)) END AS avg_pct,
+  CASE WHEN count(*) FILTER (WHERE ok2) = count(finlwt21) FILTER (WHERE ok2)
+       THEN 100e0 * (sum(finlwt21 * nonrel) FILTER (WHERE ok2)
+                     / sum(finlwt21) FILTER (WHERE ok2)) END AS avg_non_religious_pct
+  FROM u GROUP BY st)
+SELECT s.state, s.s_names, a.avg_pct, a.avg_non_religious_pct
+FROM state_names s LEFT JOIN a ON s.state = a.st"""
