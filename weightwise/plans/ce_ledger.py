@@ -15,6 +15,7 @@ from weightwise.functions.bins import bin_left_closed
 from weightwise.operators.estimate import weighted_mean_agg
 from weightwise.operators.quantile import weighted_quantiles
 from weightwise.operators.rank import percent_rank
+from weightwise.plans import sql_parts as sql
 from weightwise.plans.ce_units import (QUINTILE_LABELS, RANK_QUINTILE_BREAKS, consumer_units,
                                        lines_with_units)
 from weightwise.sources.tables import read_table
@@ -97,3 +98,44 @@ def run_weighted_quantile_curve(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_income_rank_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return income_rank_quintiles(read_table(spark, data_dir, "ce_interviews"))
+
+
+# Reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+_WEIGHTED_LINES_SQL = """lines AS (
+  SELECT e.newid, e.ucc, e.cost, e.ref_yr, e.ref_mo, u.finlwt21
+  FROM ce_expenditures e JOIN (SELECT DISTINCT newid, finlwt21 FROM ce_interviews) u USING (newid)
+  WHERE u.finlwt21 IS NOT NULL AND e.cost IS NOT NULL)"""
+
+LEDGER_CATEGORY_MEDIANS_SQL = f"""WITH {_WEIGHTED_LINES_SQL},
+stats AS (SELECT ucc, count(*) AS lines, sum(finlwt21) AS weight,
+                 sum(finlwt21 * cost) / sum(finlwt21) AS wtd_mean FROM lines GROUP BY ucc),
+med AS ({sql.weighted_median('lines', ['ucc'], 'cost', 'finlwt21', 'wtd_median')})
+SELECT s.ucc, s.lines, s.weight, s.wtd_mean, m.wtd_median FROM stats s LEFT JOIN med m USING (ucc)"""
+
+MONTHLY_SPENDING_ESTIMATES_SQL = f"""WITH {_WEIGHTED_LINES_SQL}
+SELECT ref_yr, ref_mo, ucc, count(*) AS lines, count(DISTINCT newid) AS units,
+       sum(cost) AS cost_sum, sum(finlwt21 * cost) AS weighted_total
+FROM lines WHERE ref_mo IS NOT NULL GROUP BY ref_yr, ref_mo, ucc"""
+
+WEIGHTED_QUANTILE_CURVE_SQL = """WITH u AS (
+  SELECT fincbtxm AS x, sum(finlwt21) AS w
+  FROM (SELECT DISTINCT newid, fincbtxm, finlwt21 FROM ce_interviews)
+  WHERE finlwt21 > 0 AND fincbtxm IS NOT NULL GROUP BY fincbtxm),
+c AS (SELECT x, sum(w) OVER (ORDER BY x ROWS UNBOUNDED PRECEDING) AS cw,
+             sum(w) OVER () AS tw FROM u),
+q AS (SELECT range AS q FROM range(1, 100))
+SELECT q.q::INTEGER AS q, min(c.x) AS value FROM q JOIN c ON c.cw >= (q.q / 100e0) * c.tw
+GROUP BY q.q"""
+
+_RANK_QUINTILE = sql.bins("{x}", RANK_QUINTILE_BREAKS, QUINTILE_LABELS)
+
+INCOME_RANK_QUINTILES_SQL = f"""WITH u AS (SELECT DISTINCT newid, fincbtxm, inc_rank FROM ce_interviews),
+n AS (SELECT count(fincbtxm) AS n FROM u),
+r AS (SELECT u.newid, u.fincbtxm, u.inc_rank,
+        CASE WHEN u.fincbtxm IS NOT NULL AND n.n > 1 THEN
+          (SELECT count(*) FROM u v WHERE v.fincbtxm < u.fincbtxm)::DOUBLE / (n.n - 1) END AS rank
+      FROM u, n)
+SELECT newid, fincbtxm, rank, {_RANK_QUINTILE.replace('{x}', 'rank')} AS quint,
+       {_RANK_QUINTILE.replace('{x}', 'inc_rank')} AS supplied_quint
+FROM r"""

@@ -18,6 +18,7 @@ from weightwise.operators.link import join_lookup
 from weightwise.operators.quantile import weighted_quantiles
 from weightwise.operators.rank import percent_rank
 from weightwise.operators.tabulate import pivot_crosstab, row_percentages
+from weightwise.plans import sql_parts as sql
 from weightwise.sources.lookups import INFLATION_TO_2022, inflation_factors
 from weightwise.sources.text import write_report_csv
 from weightwise.sources.tables import read_table
@@ -104,3 +105,45 @@ def run_childcare_burden_crosstab(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_cps_real_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return real_income(read_table(spark, data_dir, "cps_asec"))
+
+
+# Reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+_RANKED_YEAR_SQL = f"""y AS (
+  SELECT *, ftotval::DOUBLE / (13590e0 + 4720e0 * (famsize - 1)) AS ppl
+  FROM cps_asec WHERE year = {ANALYSIS_YEAR}),
+n AS (SELECT count(ppl) AS n FROM y),
+ranked AS (
+  SELECT y.*, CASE WHEN y.ppl IS NOT NULL AND n.n > 1 THEN
+    (SELECT count(*) FROM y z WHERE z.ppl < y.ppl)::DOUBLE / (n.n - 1) END AS ppl_rank
+  FROM y, n)"""
+
+POVERTY_RATIO_RANK_SQL = f"""WITH {_RANKED_YEAR_SQL}
+SELECT cpsidp, ppl, ppl_rank FROM ranked"""
+
+CPS_REAL_INCOME_SQL = "WITH f(year, factor) AS (VALUES " + ", ".join(
+    f"({y}, {v!r}e0)" for y, v in INFLATION_TO_2022.items()) + """)
+SELECT c.cpsidp, c.year, c.ftotval, f.factor, c.ftotval * f.factor AS real_income
+FROM cps_asec c LEFT JOIN f USING (year)"""
+
+CHILDCARE_BURDEN_CURVE_SQL = f"""WITH {_RANKED_YEAR_SQL},
+rows AS (SELECT round_even(ppl_rank * 100e0, 0) / 100e0 AS ptile_grp,
+                spmchxpns / ftotval AS share, asecwth
+         FROM ranked WHERE spmchxpns > 0 AND nchlt5 > 0 AND ppl > 0),
+med AS ({sql.weighted_median('rows', ['ptile_grp'], 'share', 'asecwth', 'm')}),
+cnt AS (SELECT ptile_grp, count(*) AS n FROM rows GROUP BY ptile_grp)
+SELECT cnt.ptile_grp, 100e0 * (round_even(med.m * 1000e0, 0) / 1000e0) AS median_pct, cnt.n
+FROM cnt LEFT JOIN med ON cnt.ptile_grp IS NOT DISTINCT FROM med.ptile_grp"""
+
+CHILDCARE_BURDEN_CROSSTAB_SQL = f"""WITH {_RANKED_YEAR_SQL},
+rows AS (
+  SELECT {sql.bins('ppl_rank', QUINTILE_BREAKS, QUINTILE_NAMES, 'right')} AS income_quint,
+         {sql.bins('coalesce(' + sql.ratio('spmchxpns', 'ftotval') + ', 0e0)', BURDEN_BREAKS,
+                   BURDEN_COLUMNS, 'right')} AS band, spmwt
+  FROM ranked WHERE nchlt5 > 0 AND ftotval > 0),
+cells AS (SELECT income_quint, """ + ", ".join(
+    f"coalesce(sum(spmwt) FILTER (WHERE band = '{b}'), 0e0) AS {b}" for b in BURDEN_COLUMNS) + """
+  FROM rows GROUP BY income_quint)
+SELECT income_quint, """ + ", ".join(
+    f"(round_even(({b} / (" + " + ".join(BURDEN_COLUMNS) + ")) * 1000e0, 0) / 1000e0) * 100e0 AS "
+    f"{b}" for b in BURDEN_COLUMNS) + " FROM cells"

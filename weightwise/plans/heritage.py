@@ -39,3 +39,14 @@ def work_hours_by_era(respondents: DataFrame) -> DataFrame:
 
 def run_work_hours_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_hours_by_era(read_table(spark, data_dir, "heritage_respondents"))
+
+
+# Reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+WORK_HOURS_BY_ERA_SQL = f"""WITH m AS (
+  SELECT CASE WHEN year < {ERA_SPLIT_YEAR} THEN {ERA_LABELS[0]} ELSE {ERA_LABELS[1]} END AS era,
+         CASE WHEN empstat = 2 THEN 1 ELSE empstat END AS empstat,
+         CASE WHEN wkhrs = -4 THEN 10 WHEN wkhrs = 61 THEN 80 ELSE wkhrs END AS wkhrs
+  FROM heritage_respondents WHERE recwght > 0 AND sex = 2 AND famstat IN (1, 2))
+SELECT era, empstat, avg(wkhrs) AS mean_hours, count(*) AS n FROM m WHERE wkhrs >= 0
+GROUP BY era, empstat"""
