@@ -21,6 +21,7 @@ from weightwise.operators.estimate import category_totals, weighted_mean_agg
 from weightwise.operators.inference import pearson_correlation, welch_t_test
 from weightwise.operators.quantile import weighted_quantiles
 from weightwise.operators.rank import percent_rank
+from weightwise.plans import sql_parts as sql
 from weightwise.plans.ce_units import (QUINTILE_LABELS, RANK_QUINTILE_BREAKS, consumer_units)
 from weightwise.session import stage_table
 from weightwise.sources.tables import read_table
@@ -193,3 +194,80 @@ def run_food_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
         "food_tests": food_tests(food),
         "income_hours_correlation": income_hours_correlation(food),
     }
+
+
+# Reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+def _strict_sum(codes: list[int]) -> str:
+    f = f"ucc IN ({', '.join(map(str, codes))})"
+    return (f"coalesce(CASE WHEN count(*) FILTER (WHERE {f}) = count(cost) FILTER (WHERE {f}) "
+            f"THEN sum(cost) FILTER (WHERE {f}) END, 0)::DOUBLE")
+
+
+_ALL_FOOD = GROCERIES_TRAVELLING + GROCERIES_HOME + FOOD_AWAY
+
+FOOD_FEATURES_SQL = f"""WITH u AS (
+  SELECT DISTINCT newid, finlwt21, fincbtxm, fam_size, fam_type, inc_hrs1, inc_hrs2, inc_rank
+  FROM ce_interviews),
+u2 AS (SELECT *, CASE WHEN fam_size > {FAMILY_SIZE_CAP} THEN {FAMILY_SIZE_CAP} ELSE fam_size END
+                   AS fam_size_grp,
+         CASE WHEN inc_rank < 0.2e0 THEN 'q1' WHEN inc_rank < 0.4e0 THEN 'q2'
+              WHEN inc_rank < 0.6e0 THEN 'q3' WHEN inc_rank < 0.8e0 THEN 'q4'
+              WHEN inc_rank IS NOT NULL THEN 'q5' END AS inc_quint,
+         fincbtxm::DOUBLE / (13590e0 + 4720e0 * (fam_size - 1)) AS ppl FROM u),
+n AS (SELECT count(ppl) AS n FROM u2),
+r AS (SELECT u2.*, CASE WHEN u2.ppl IS NOT NULL AND n.n > 1 THEN
+        (SELECT count(*) FROM u2 v WHERE v.ppl < u2.ppl)::DOUBLE / (n.n - 1) END AS ppl_rank
+      FROM u2, n),
+t AS (SELECT newid, ref_mo, {_strict_sum(GROCERIES_TRAVELLING)} AS groc_travel,
+             {_strict_sum(GROCERIES_HOME)} AS groc_home,
+             coalesce(sum(cost) FILTER (WHERE ucc IN ({', '.join(map(str, FOOD_AWAY))})), 0)::DOUBLE AS fah
+      FROM ce_expenditures
+      WHERE ref_yr = {FOOD_YEAR} AND ref_mo IS NOT NULL AND ucc IN ({', '.join(map(str, _ALL_FOOD))})
+      GROUP BY newid, ref_mo)
+SELECT newid, ref_mo, groc_travel, groc_home, fah, finlwt21, fincbtxm, fam_size, fam_size_grp,
+       fam_type, inc_hrs1, inc_hrs2, inc_quint, ppl, ppl_rank,
+       {sql.bins('ppl_rank', RANK_QUINTILE_BREAKS, QUINTILE_LABELS)} AS ppl_quint
+FROM r JOIN t USING (newid) WHERE finlwt21 IS NOT NULL"""
+
+_CELLS = [("all", "NULL", "groc_home", True), ("all", "NULL", "pct_groceries", False),
+          ("fam_size_grp", "fam_size_grp::VARCHAR", "groc_home", True),
+          ("fam_size_grp", "fam_size_grp::VARCHAR", "groc_travel", True),
+          ("fam_size_grp", "fam_size_grp::VARCHAR", "fah", True),
+          ("inc_quint", "inc_quint", "groc_home", False), ("inc_quint", "inc_quint", "pct_groceries", False),
+          ("ppl_quint", "ppl_quint", "groc_home", False), ("ppl_quint", "ppl_quint", "pct_groceries", False),
+          ("ppl_quint", "ppl_quint", "fah", False)]
+
+FOOD_DISTRIBUTION_SQL = f"""WITH f AS (SELECT *, {sql.ratio('groc_home * 12e0', 'fincbtxm')} AS pct_groceries
+           FROM ({FOOD_FEATURES_SQL})),
+long AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{g}' AS grouping, {grp}::VARCHAR AS grp, '{m}' AS measure, {m}::DOUBLE AS x, "
+    f"finlwt21, {str(mean).upper()} AS with_mean FROM f" for g, grp, m, mean in _CELLS) + f"""),
+med AS ({sql.weighted_median('long', ['grouping', 'grp', 'measure'], 'x', 'finlwt21', 'value')})
+SELECT grouping, grp, measure, 'median' AS statistic, value FROM med
+UNION ALL
+SELECT grouping, grp, measure, 'mean', sum(finlwt21 * x) FILTER (WHERE x IS NOT NULL)
+       / sum(finlwt21) FILTER (WHERE x IS NOT NULL)
+FROM long WHERE with_mean GROUP BY grouping, grp, measure"""
+
+_TWO_ADULT_SQL = f"""t AS (SELECT *, (inc_hrs1 IS NULL OR inc_hrs2 IS NULL) AS sahp
+      FROM ({FOOD_FEATURES_SQL}) WHERE fam_type IN ({', '.join(map(str, TWO_ADULT_TYPES))}))"""
+
+FOOD_BY_EARNER_STATUS_SQL = f"""WITH {_TWO_ADULT_SQL},
+g AS (SELECT 'sahp' AS grouping, sahp, NULL::INTEGER AS fam_size_grp, fah, finlwt21 FROM t
+      UNION ALL SELECT 'sahp_size', sahp, fam_size_grp, fah, finlwt21 FROM t),
+m AS (SELECT grouping, sahp, fam_size_grp,
+             sum(finlwt21 * fah) / sum(finlwt21) AS wtd_mean_fah, count(*) AS n
+      FROM g GROUP BY ALL),
+g2 AS (SELECT * FROM g WHERE grouping = 'sahp_size'),
+med AS ({sql.weighted_median('g2', ['grouping', 'sahp', 'fam_size_grp'], 'fah', 'finlwt21', 'wtd_median_fah')})
+SELECT m.grouping, m.sahp, m.fam_size_grp, m.wtd_mean_fah, med.wtd_median_fah, m.n
+FROM m LEFT JOIN med ON m.grouping = med.grouping AND m.sahp IS NOT DISTINCT FROM med.sahp
+  AND m.fam_size_grp IS NOT DISTINCT FROM med.fam_size_grp"""
+
+INCOME_HOURS_CORRELATION_SQL = f"""WITH {_TWO_ADULT_SQL},
+h AS (SELECT fincbtxm::DOUBLE AS x, (coalesce(inc_hrs1, 0) + coalesce(inc_hrs2, 0))::DOUBLE AS y FROM t)
+SELECT count(*) AS n,
+  CASE WHEN count(*) >= 2 AND count(x) = count(*) AND stddev_samp(x) * stddev_samp(y) <> 0
+       THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS r
+FROM h"""
