@@ -57,6 +57,11 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a declared table, in order."""
+    return [part.strip().split()[0] for part in SCHEMAS[name].split(",")]
+
+
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
