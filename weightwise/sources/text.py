@@ -8,7 +8,7 @@ row-level exports keep their partitioning.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,6 +32,15 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+def _write_report(df: DataFrame, name: str, order: Sequence[str | Column] | None,
+                  single_file: bool) -> tuple[DataFrame, str]:
+    staged = stage_table(df, name)
+    out = ordered_report(staged, order) if order else staged
+    path = unique_path(df.sparkSession, "reports", name)
+    write_csv(out, path, single_file=single_file)
+    return out, path
+
+
 def write_report_csv(df: DataFrame, name: str, order: Sequence[str | Column] | None = None,
                      single_file: bool = True) -> DataFrame:
     """Compute a report once, write it as CSV to a new path, and return it.
@@ -40,8 +49,20 @@ def write_report_csv(df: DataFrame, name: str, order: Sequence[str | Column] | N
     the CSV write and the caller's read do not recompute it.  With ``order``
     the CSV rows (and the returned frame) follow that order, missing last.
     """
-    staged = stage_table(df, name)
-    out = ordered_report(staged, order) if order else staged
-    path = unique_path(df.sparkSession, "reports", name)
-    write_csv(out, path, single_file=single_file)
-    return out
+    return _write_report(df, name, order, single_file)[0]
+
+
+def export_reports(reports: Mapping[str, DataFrame],
+                   order: Mapping[str, Sequence[str | Column]] | None = None) -> DataFrame:
+    """Write each finished report as CSV (header, ``NA`` for missing) to its own new path.
+
+    Returns one row per report: name, CSV path, and row and column counts.
+    """
+    if not reports:
+        raise ValueError("no reports to export")
+    rows, spark = [], None
+    for name, df in reports.items():
+        spark = df.sparkSession
+        out, path = _write_report(df, name, (order or {}).get(name), True)
+        rows.append((name, path, out.count(), len(out.columns)))
+    return spark.createDataFrame(rows, "report string, path string, rows bigint, columns int")
