@@ -1,0 +1,104 @@
+"""Distributed ingest of SAS data files (``.sas7bdat`` or transport ``.xpt``).
+
+Survey agencies deliver each quarter or wave as its own SAS file.  The list of
+files becomes a small DataFrame with one file per partition, and each task
+reads its file in chunks with pandas' SAS reader (through ``mapInPandas``, so
+batches travel as Arrow), lower-cases the names, keeps the declared columns
+and casts them to the declared types.  No file passes through the driver and
+no task holds more than one chunk at a time.
+"""
+
+from __future__ import annotations
+
+import sys
+from typing import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType)
+
+# The per-file reader runs inside tasks; it travels with them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SOURCE_COLUMN = "source_file"
+# pandas decodes the transport format's zero (all-zero bytes) as 16**-65.
+XPORT_ZERO_AS_READ = 2.0 ** -260
+ChunkReader = Callable[[str, int], Iterator[pd.DataFrame]]
+
+
+def _open(path: str):
+    from pyarrow import fs
+    filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") \
+        else (fs.LocalFileSystem(), path)
+    return filesystem.open_input_file(inner)
+
+
+def pandas_sas_chunks(path: str, chunk_rows: int) -> Iterator[pd.DataFrame]:
+    """Read one SAS file in chunks of ``chunk_rows`` rows with pandas."""
+    lower = path.lower()
+    fmt = "xport" if lower.endswith((".xpt", ".xport")) else "sas7bdat"
+    with _open(path) as handle:
+        reader = pd.read_sas(handle, format=fmt, chunksize=chunk_rows, encoding="latin-1")
+        try:
+            for chunk in reader:
+                if fmt == "xport":
+                    for c in chunk.columns:
+                        if chunk[c].dtype.kind == "f":
+                            chunk[c] = chunk[c].mask(chunk[c].abs() == XPORT_ZERO_AS_READ, 0.0)
+                yield chunk
+        finally:
+            reader.close()
+
+
+def _conform(chunk: pd.DataFrame, schema: StructType, path: str) -> pd.DataFrame:
+    chunk = chunk.rename(columns={c: c.lower() for c in chunk.columns})
+    out = {}
+    for field in schema.fields:
+        if field.name == SOURCE_COLUMN:
+            continue
+        if field.name not in chunk.columns:
+            raise ValueError(f"{path} has no column {field.name}")
+        s = chunk[field.name]
+        t = field.dataType
+        if isinstance(t, StringType):
+            s = s.map(lambda v: v.decode("latin-1") if isinstance(v, bytes) else v)
+            s = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v))
+                      else str(v).rstrip())
+            s = s.where(s != "", None)
+        elif isinstance(t, (IntegerType, LongType)):
+            s = pd.array(np.round(pd.to_numeric(s)), dtype="Int32" if isinstance(t, IntegerType) else "Int64")
+        elif isinstance(t, DoubleType):
+            s = pd.to_numeric(s).astype("float64")
+        out[field.name] = s
+    frame = pd.DataFrame(out, index=chunk.index)
+    frame[SOURCE_COLUMN] = path
+    return frame
+
+
+def ingest_sas_files(spark: SparkSession, paths: Sequence[str], schema: StructType,
+                     chunk_rows: int = 100_000, reader: ChunkReader | None = None) -> DataFrame:
+    """Load many SAS files into one typed table, one task per file.
+
+    ``schema`` declares the wanted columns (names matched case-insensitively);
+    a ``source_file`` column records where each row came from.  ``reader``
+    replaces the pandas chunk reader (for other formats or for tests).
+    """
+    if not paths:
+        raise ValueError("no files to ingest")
+    read = reader or pandas_sas_chunks
+    out_schema = StructType([f for f in schema.fields if f.name != SOURCE_COLUMN]
+                            + [StructField(SOURCE_COLUMN, StringType(), False)])
+
+    def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                for chunk in read(path, chunk_rows):
+                    yield _conform(chunk, out_schema, path)
+
+    # One slice per file: the file list is small, and each slice becomes one task.
+    slices = spark.sparkContext.parallelize([(p,) for p in paths], len(paths))
+    files = spark.createDataFrame(slices, "path string")
+    return files.mapInPandas(load, out_schema)
