@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightwise.operators._ranges import GROUP, assign_buckets, null_safe_join, with_group_key
+from weightwise.session import stage_table
 
 DEFAULT_BUCKETS = 256
 DEFAULT_ACCURACY = 2000
@@ -36,12 +37,18 @@ def _weighted_distinct(df: DataFrame, value: str, weight: str | None, keys: list
 
 
 def _cumulated(df: DataFrame, value: str, weight: str | None, keys: list[str],
-               buckets: int, accuracy: int) -> tuple[DataFrame, DataFrame]:
+               buckets: int, accuracy: int, stage: bool = True) -> tuple[DataFrame, DataFrame]:
     """Distinct values with running weight ``_run`` inside their bucket, and the
     bucket table with offset ``_off`` (weight of earlier buckets), end ``_end``
     and group total ``_tot``.  The cumulative weight of a value is ``_off + _run``.
+
+    The pooled distinct values feed several branches (split points, buckets,
+    running sums); with ``stage`` they are written once to the shared work
+    folder, so the input is computed once however it was derived.
     """
     d = _weighted_distinct(df, value, weight, keys)
+    if stage:
+        d = stage_table(d, "quantile_values")
     d = assign_buckets(d, keys, "_x", buckets, accuracy)
     within = (Window.partitionBy(*keys, "_b").orderBy("_x")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -73,19 +80,20 @@ def weighted_quantiles(df: DataFrame, value: str, weight: str | None = None,
                        prob_col: str = "prob", out: str = "quantile",
                        method: str = "inverse_cdf",
                        buckets: int = DEFAULT_BUCKETS,
-                       accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                       accuracy: int = DEFAULT_ACCURACY, stage: bool = True) -> DataFrame:
     """One row per (group, probability) with the weighted quantile of ``value``.
 
     Groups without any usable row produce no row; join the result to the groups
-    to report them as null.
+    to report them as null.  ``stage`` writes the pooled values once (see
+    ``_cumulated``); turn it off only for inputs that are cheap to recompute.
     """
     if method == "interpolated":
         return _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out,
-                                       buckets, accuracy)
+                                       buckets, accuracy, stage)
     if method != "inverse_cdf":
         raise ValueError(f"unknown method {method!r}")
     df, gkeys = with_group_key(df, keys)
-    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy)
+    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy, stage)
     bt = bt.withColumn("_p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
     crossing = _crossing(bt, gkeys, F.col("_p") * F.col("_tot"))
     rows = null_safe_join(d, crossing, gkeys, extra=["_b"])
@@ -101,7 +109,8 @@ def weighted_median(df: DataFrame, value: str, weight: str | None = None,
     return weighted_quantiles(df, value, weight, (0.5,), keys, out=out, **kw).drop("prob")
 
 
-def _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out, buckets, accuracy):
+def _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out, buckets, accuracy,
+                            stage=True):
     """Weights as frequencies; linear interpolation at position ``h = 1 + (W - 1) p``.
 
     Value ``k`` of the sorted expansion (1-based) is the smallest x whose
@@ -109,7 +118,7 @@ def _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out, bucke
     ``floor(h)`` and ``ceil(h)``.
     """
     df, gkeys = with_group_key(df, keys)
-    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy)
+    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy, stage)
     h = F.lit(1.0) + (F.col("_tot") - 1.0) * F.col("_p")
     lo = F.greatest(F.floor(h).cast("double"), F.lit(1.0))
     hi = F.greatest(F.least(F.ceil(h).cast("double"), F.col("_tot")), lo)

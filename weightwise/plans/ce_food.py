@@ -50,7 +50,8 @@ def food_units(interviews: DataFrame) -> DataFrame:
         "inc_quint": bin_open_ended(F.col("inc_rank"), [0.2, 0.4, 0.6, 0.8], QUINTILE_LABELS),
         "ppl": poverty_ratio("fincbtxm", "fam_size"),
     })
-    units = percent_rank(units, "ppl", out="ppl_rank")
+    # The units feed both the rank and the join back: write them once.
+    units = percent_rank(stage_table(units, "food_units"), "ppl", out="ppl_rank")
     return units.withColumn("ppl_quint", bin_left_closed(F.col("ppl_rank"), RANK_QUINTILE_BREAKS,
                                                          QUINTILE_LABELS))
 
@@ -158,14 +159,16 @@ def income_hours_correlation(food: DataFrame) -> DataFrame:
 
 # Jobs over a folder of survey tables ------------------------------------------------
 
-def _food(spark: SparkSession, data_dir: str) -> DataFrame:
-    return food_features(read_table(spark, data_dir, "ce_interviews"),
-                         read_table(spark, data_dir, "ce_expenditures"))
+def _food(spark: SparkSession, data_dir: str, stage: bool = True) -> DataFrame:
+    """The unit-month food table; written once when a report reads it in several branches."""
+    f = food_features(read_table(spark, data_dir, "ce_interviews"),
+                      read_table(spark, data_dir, "ce_expenditures"))
+    return stage_table(f, "food_features") if stage else f
 
 
 def run_food_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the unit-month food table and keep it in the shared work folder."""
-    return stage_table(_food(spark, data_dir), "food_features")
+    return _food(spark, data_dir)
 
 
 def run_food_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,11 +180,11 @@ def run_food_by_earner_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_food_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return food_tests(_food(spark, data_dir))
+    return food_tests(_food(spark, data_dir, stage=False))
 
 
 def run_income_hours_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return income_hours_correlation(_food(spark, data_dir))
+    return income_hours_correlation(_food(spark, data_dir, stage=False))
 
 
 def run_food_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -143,30 +143,38 @@ def giving_income_share(features: DataFrame) -> DataFrame:
     def wmean(x, where=None):
         return weighted_mean_agg(x, "finlwt21", "propagate", where=where)
 
-    kept = features.where((F.col("fincbtxm") > 0) & F.col("inc_quint").isNotNull()
-                          & (F.col("pct_of_income") < 2))
-    by_q = kept.groupBy("inc_quint").agg(
-        (F.lit(100.0) * wmean("pct_relig_of_income")).alias("relig"),
-        (F.lit(100.0) * wmean("pct_educ_of_income")).alias("educ"),
-        (F.lit(100.0) * wmean("pct_other_of_income")).alias("other"))
-    by_q = by_q.select(
-        F.lit("category_by_quintile").alias("result"), "inc_quint",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).alias("value"))
-                            for c in ("relig", "educ", "other")])).alias("c")
-    ).select("result", "inc_quint", "c.category", "c.value")
+    # One pass: every unit is tagged once for its quintile and once for the
+    # overall results, and a single aggregation computes all cells.
+    kept = ((F.col("fincbtxm") > 0) & F.col("inc_quint").isNotNull() & (F.col("pct_of_income") < 2))
+    tagged = features.select("*", F.explode(F.array(
+        F.struct(F.lit("q").alias("_part"), F.col("inc_quint").alias("_q"),
+                 F.coalesce(kept, F.lit(False)).alias("_keep")),
+        F.struct(F.lit("all").alias("_part"), F.lit(None).cast("string").alias("_q"),
+                 F.lit(True).alias("_keep")))).alias("_t"))
+    tagged = tagged.select("*", "_t.*").where(F.col("_keep"))
     both_small = (in_range("pct_educ_of_income", 0, 2) & in_range("pct_other_of_income", 0, 2))
-    overall = features.agg(
-        wmean("pct_of_income", F.col("fincbtxm") >= 200000).alias("high"),
+    is_q, is_all = F.col("_part") == "q", F.col("_part") == "all"
+    cells = tagged.groupBy("_part", "_q").agg(
+        (F.lit(100.0) * wmean("pct_relig_of_income", is_q)).alias("relig"),
+        (F.lit(100.0) * wmean("pct_educ_of_income", is_q)).alias("educ"),
+        (F.lit(100.0) * wmean("pct_other_of_income", is_q)).alias("other"),
+        wmean("pct_of_income", is_all & (F.col("fincbtxm") >= 200000)).alias("high"),
         (F.lit(100.0) * wmean(F.col("pct_educ_of_income") + F.col("pct_other_of_income"),
-                              both_small)).alias("nonrel"))
-    overall = overall.select(F.explode(F.array(
-        F.struct(F.lit("high_income").alias("result"), F.lit("total").alias("category"),
-                 F.col("high").alias("value")),
-        F.struct(F.lit("non_religious").alias("result"), F.lit("non_religious").alias("category"),
-                 F.col("nonrel").alias("value")))).alias("r"))
-    overall = overall.select("r.result", F.lit(None).cast("string").alias("inc_quint"),
-                             "r.category", "r.value")
-    return by_q.unionByName(overall)
+                              is_all & both_small)).alias("nonrel"))
+    by_q = cells.where(F.col("_part") == "q").select(
+        F.lit("category_by_quintile").alias("result"), F.col("_q").alias("inc_quint"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).alias("value"))
+                            for c in ("relig", "educ", "other")])).alias("c"))
+    overall = cells.where(F.col("_part") == "all").select(
+        F.lit(None).cast("string").alias("inc_quint"), F.explode(F.array(
+            F.struct(F.lit("high_income").alias("result"), F.lit("total").alias("category"),
+                     F.col("high").alias("value")),
+            F.struct(F.lit("non_religious").alias("result"),
+                     F.lit("non_religious").alias("category"),
+                     F.col("nonrel").alias("value")))).alias("c"))
+    cols = ["result", "inc_quint", "category", "value"]
+    return (by_q.select("result", "inc_quint", "c.category", "c.value")
+            .unionByName(overall.select("c.result", "inc_quint", "c.category", "c.value")).select(*cols))
 
 
 def giving_tests(features: DataFrame) -> DataFrame:
@@ -274,13 +282,16 @@ def run_giving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_table(giving_features(interviews, ledger), "giving_features")
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str, stage: bool = False) -> DataFrame:
+    """The unit table.  Reports that read it in more than one branch get a written
+    copy, so the ledger is scanned once; single-pass reports read it directly."""
     interviews, ledger = _inputs(spark, data_dir)
-    return giving_features(interviews, ledger)
+    f = giving_features(interviews, ledger)
+    return stage_table(f, "giving_features") if stage else f
 
 
 def run_giving_by_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return giving_by_quintile(_features(spark, data_dir))
+    return giving_by_quintile(_features(spark, data_dir, stage=True))
 
 
 def run_giving_annualised(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from weightwise.operators.rank import percent_rank
 from weightwise.plans import sql_parts as sql
 from weightwise.plans.ce_units import (QUINTILE_LABELS, RANK_QUINTILE_BREAKS, consumer_units,
                                        lines_with_units)
+from weightwise.session import stage_table
 from weightwise.sources.tables import read_table
 
 
@@ -29,14 +30,22 @@ def weighted_lines(interviews: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def ledger_category_medians(interviews: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per category code: lines, summed weight, weighted mean and weighted median cost."""
+    """Per category code: lines, summed weight, weighted mean and weighted median cost.
+
+    The joined lines are pooled once by (category, cost): the pooled table is
+    small whatever the ledger size, is written once, and feeds both the sums
+    and the quantile, so the ledger is scanned and joined a single time.
+    """
     lines = weighted_lines(interviews, ledger).select("ucc", "cost", "finlwt21")
-    stats = lines.groupBy("ucc").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("finlwt21").alias("weight"),
-        weighted_mean_agg("cost", "finlwt21", "skip").alias("wtd_mean"))
-    medians = weighted_quantiles(lines, "cost", "finlwt21", (0.5,), ["ucc"],
-                                 out="wtd_median").drop("prob")
+    pooled = stage_table(lines.groupBy("ucc", "cost").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("finlwt21").alias("_w"),
+        F.sum(F.when(F.col("finlwt21") > 0, F.col("finlwt21"))).alias("_wpos")), "ledger_pooled")
+    stats = pooled.groupBy("ucc").agg(
+        F.sum("_n").alias("lines"),
+        F.sum("_w").alias("weight"),
+        F.try_divide(F.sum(F.col("_w") * F.col("cost")), F.sum("_w")).alias("wtd_mean"))
+    medians = weighted_quantiles(pooled, "cost", "_wpos", (0.5,), ["ucc"],
+                                 out="wtd_median", stage=False).drop("prob")
     return stats.join(medians, "ucc", "left").select("ucc", "lines", "weight", "wtd_mean", "wtd_median")
 
 
@@ -72,7 +81,7 @@ def weighted_quantile_curve(interviews: DataFrame, value: str = "fincbtxm",
 def income_rank_quintiles(interviews: DataFrame) -> DataFrame:
     """Each unit's income rank rebuilt from income (ties share a rank), its quintile, and
     the quintile of the supplied rank for comparison."""
-    units = consumer_units(interviews).select("newid", "fincbtxm", "inc_rank")
+    units = stage_table(consumer_units(interviews).select("newid", "fincbtxm", "inc_rank"), "units")
     ranked = percent_rank(units, "fincbtxm", out="rank")
     return ranked.select(
         "newid", "fincbtxm", "rank",
