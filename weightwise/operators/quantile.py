@@ -25,6 +25,9 @@ from weightwise.session import stage_table
 
 DEFAULT_BUCKETS = 256
 DEFAULT_ACCURACY = 2000
+# Pooled tables up to this many rows are accumulated without range buckets:
+# one group then holds at most this many rows in a window task.
+SINGLE_BUCKET_ROWS = 2_000_000
 
 
 def _weighted_distinct(df: DataFrame, value: str, weight: str | None, keys: list[str]) -> DataFrame:
@@ -37,18 +40,22 @@ def _weighted_distinct(df: DataFrame, value: str, weight: str | None, keys: list
 
 
 def _cumulated(df: DataFrame, value: str, weight: str | None, keys: list[str],
-               buckets: int, accuracy: int, stage: bool = True) -> tuple[DataFrame, DataFrame]:
+               buckets: int, accuracy: int, stage: bool = True,
+               small_rows: int = SINGLE_BUCKET_ROWS) -> tuple[DataFrame, DataFrame]:
     """Distinct values with running weight ``_run`` inside their bucket, and the
     bucket table with offset ``_off`` (weight of earlier buckets), end ``_end``
     and group total ``_tot``.  The cumulative weight of a value is ``_off + _run``.
 
     The pooled distinct values feed several branches (split points, buckets,
     running sums); with ``stage`` they are written once to the shared work
-    folder, so the input is computed once however it was derived.
+    folder, so the input is computed once however it was derived.  A written
+    table of at most ``small_rows`` rows is accumulated in one bucket per group.
     """
     d = _weighted_distinct(df, value, weight, keys)
     if stage:
         d = stage_table(d, "quantile_values")
+        if d.count() <= small_rows:
+            buckets = 1
     d = assign_buckets(d, keys, "_x", buckets, accuracy)
     within = (Window.partitionBy(*keys, "_b").orderBy("_x")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -80,7 +87,8 @@ def weighted_quantiles(df: DataFrame, value: str, weight: str | None = None,
                        prob_col: str = "prob", out: str = "quantile",
                        method: str = "inverse_cdf",
                        buckets: int = DEFAULT_BUCKETS,
-                       accuracy: int = DEFAULT_ACCURACY, stage: bool = True) -> DataFrame:
+                       accuracy: int = DEFAULT_ACCURACY, stage: bool = True,
+                       small_rows: int = SINGLE_BUCKET_ROWS) -> DataFrame:
     """One row per (group, probability) with the weighted quantile of ``value``.
 
     Groups without any usable row produce no row; join the result to the groups
@@ -89,11 +97,11 @@ def weighted_quantiles(df: DataFrame, value: str, weight: str | None = None,
     """
     if method == "interpolated":
         return _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out,
-                                       buckets, accuracy, stage)
+                                       buckets, accuracy, stage, small_rows)
     if method != "inverse_cdf":
         raise ValueError(f"unknown method {method!r}")
     df, gkeys = with_group_key(df, keys)
-    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy, stage)
+    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy, stage, small_rows)
     bt = bt.withColumn("_p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
     crossing = _crossing(bt, gkeys, F.col("_p") * F.col("_tot"))
     rows = null_safe_join(d, crossing, gkeys, extra=["_b"])
@@ -110,7 +118,7 @@ def weighted_median(df: DataFrame, value: str, weight: str | None = None,
 
 
 def _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out, buckets, accuracy,
-                            stage=True):
+                            stage=True, small_rows=SINGLE_BUCKET_ROWS):
     """Weights as frequencies; linear interpolation at position ``h = 1 + (W - 1) p``.
 
     Value ``k`` of the sorted expansion (1-based) is the smallest x whose
@@ -118,7 +126,7 @@ def _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out, bucke
     ``floor(h)`` and ``ceil(h)``.
     """
     df, gkeys = with_group_key(df, keys)
-    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy, stage)
+    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy, stage, small_rows)
     h = F.lit(1.0) + (F.col("_tot") - 1.0) * F.col("_p")
     lo = F.greatest(F.floor(h).cast("double"), F.lit(1.0))
     hi = F.greatest(F.least(F.ceil(h).cast("double"), F.col("_tot")), lo)
