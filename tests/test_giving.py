@@ -11,6 +11,7 @@ from weightwise.plans import ce_giving as g
 CASES = [
     ("giving_features", g.run_giving_features, g.GIVING_FEATURES_SQL, ["newid"]),
     ("giving_by_quintile", g.run_giving_by_quintile, g.GIVING_BY_QUINTILE_SQL, ["inc_quint", "measure"]),
+    ("giving_by_decile", g.run_giving_by_decile, g.GIVING_BY_DECILE_SQL, ["inc_dec", "measure"]),
     ("giving_annualised", g.run_giving_annualised, g.GIVING_ANNUALISED_SQL, ["inc_quint"]),
     ("giving_incidence", g.run_giving_incidence, g.GIVING_INCIDENCE_SQL, ["grouping", "bucket_lo"]),
     ("giving_incidence_by_state", g.run_giving_incidence_by_state, g.GIVING_INCIDENCE_BY_STATE_SQL,

@@ -87,11 +87,12 @@ def political_lines(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("ucc") == F.lit(POLITICAL_GIVING))
 
 
-def giving_by_quintile(features: DataFrame) -> DataFrame:
+def giving_by_quintile(features: DataFrame, group: str = "inc_quint") -> DataFrame:
     """Per income quintile and giving measure: mean, weighted mean, weighted median, share.
 
     ``share`` is the weighted mean share of quarterly income for the total, and
-    the unweighted mean share of giving for a category (givers only).
+    the unweighted mean share of giving for a category (givers only).  ``group``
+    picks another income grouping of the unit table, such as ``inc_dec``.
     """
     measures = F.array(
         F.struct(F.lit("total").alias("measure"), F.col("total").alias("x"),
@@ -103,19 +104,19 @@ def giving_by_quintile(features: DataFrame) -> DataFrame:
         F.struct(F.lit("other").alias("measure"), F.col("total_other").alias("x"),
                  F.col("pct_other").alias("s")),
     )
-    long = (features.select("inc_quint", "finlwt21", F.explode(measures).alias("m"))
-            .select("inc_quint", "finlwt21", "m.measure", "m.x", "m.s"))
-    stats = long.groupBy("inc_quint", "measure").agg(
+    long = (features.select(F.col(group).alias("_g"), "finlwt21", F.explode(measures).alias("m"))
+            .select("_g", "finlwt21", "m.measure", "m.x", "m.s"))
+    stats = long.groupBy("_g", "measure").agg(
         F.avg("x").alias("avg"),
         weighted_mean_agg("x", "finlwt21", "weight").alias("wtd_avg"),
         weighted_mean_agg("s", "finlwt21", "weight").alias("_wshare"),
         mean_agg("s").alias("_share"),
         F.count(F.lit(1)).alias("n"))
-    medians = weighted_quantiles(long, "x", "finlwt21", (0.5,), ["inc_quint", "measure"],
+    medians = weighted_quantiles(long, "x", "finlwt21", (0.5,), ["_g", "measure"],
                                  out="wtd_median").drop("prob")
-    out = null_safe_join(stats, medians, ["inc_quint", "measure"], how="left")
+    out = null_safe_join(stats, medians, ["_g", "measure"], how="left")
     share = F.when(F.col("measure") == "total", F.col("_wshare")).otherwise(F.col("_share"))
-    return out.select("inc_quint", "measure", "avg", "wtd_avg", "wtd_median",
+    return out.select(F.col("_g").alias(group), "measure", "avg", "wtd_avg", "wtd_median",
                       share.alias("share"), "n")
 
 
@@ -294,6 +295,11 @@ def run_giving_by_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
     return giving_by_quintile(_features(spark, data_dir, stage=True))
 
 
+def run_giving_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Giving statistics by income decile instead of quintile."""
+    return giving_by_quintile(_features(spark, data_dir, stage=True), group="inc_dec")
+
+
 def run_giving_annualised(spark: SparkSession, data_dir: str) -> DataFrame:
     return giving_annualised(_features(spark, data_dir))
 
@@ -374,26 +380,30 @@ FROM g"""
 
 GIVING_FEATURES_SQL = _giving_features_sql()
 
-GIVING_BY_QUINTILE_SQL = f"""WITH f AS ({GIVING_FEATURES_SQL}),
+def _giving_by_group_sql(group: str) -> str:
+    return f"""WITH f AS ({GIVING_FEATURES_SQL}),
 long AS (
-  SELECT inc_quint, finlwt21, 'total' AS measure, total AS x, pct_of_income AS s FROM f
-  UNION ALL SELECT inc_quint, finlwt21, 'relig', total_relig, pct_relig FROM f
-  UNION ALL SELECT inc_quint, finlwt21, 'educ', total_educ, pct_educ FROM f
-  UNION ALL SELECT inc_quint, finlwt21, 'other', total_other, pct_other FROM f),
+  SELECT {group} AS g, finlwt21, 'total' AS measure, total AS x, pct_of_income AS s FROM f
+  UNION ALL SELECT {group}, finlwt21, 'relig', total_relig, pct_relig FROM f
+  UNION ALL SELECT {group}, finlwt21, 'educ', total_educ, pct_educ FROM f
+  UNION ALL SELECT {group}, finlwt21, 'other', total_other, pct_other FROM f),
 stats AS (
-  SELECT inc_quint, measure, avg(x) AS avg,
+  SELECT g, measure, avg(x) AS avg,
     CASE WHEN count(*) = count(finlwt21)
          THEN sum(finlwt21 * x) / sum(finlwt21) END AS wtd_avg,
     CASE WHEN count(*) = count(finlwt21)
          THEN sum(finlwt21 * s) FILTER (WHERE s IS NOT NULL)
               / sum(finlwt21) FILTER (WHERE s IS NOT NULL) END AS wshare,
     avg(s) AS ushare, count(*) AS n
-  FROM long GROUP BY inc_quint, measure),
-med AS ({sql.weighted_median('long', ['inc_quint', 'measure'], 'x', 'finlwt21', 'wtd_median')})
-SELECT s.inc_quint, s.measure, s.avg, s.wtd_avg, m.wtd_median,
+  FROM long GROUP BY g, measure),
+med AS ({sql.weighted_median('long', ['g', 'measure'], 'x', 'finlwt21', 'wtd_median')})
+SELECT s.g AS {group}, s.measure, s.avg, s.wtd_avg, m.wtd_median,
   CASE WHEN s.measure = 'total' THEN s.wshare ELSE s.ushare END AS share, s.n
-FROM stats s LEFT JOIN med m
-  ON s.inc_quint IS NOT DISTINCT FROM m.inc_quint AND s.measure = m.measure"""
+FROM stats s LEFT JOIN med m ON s.g IS NOT DISTINCT FROM m.g AND s.measure = m.measure"""
+
+
+GIVING_BY_QUINTILE_SQL = _giving_by_group_sql("inc_quint")
+GIVING_BY_DECILE_SQL = _giving_by_group_sql("inc_dec")
 
 GIVING_ANNUALISED_SQL = f"""WITH f AS ({GIVING_FEATURES_SQL})
 SELECT inc_quint,
