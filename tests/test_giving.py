@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck_query
+from sql_compare import assert_same_rows, duck_query
 from weightwise.plans import ce_giving as g
 
 CASES = [
