@@ -26,3 +26,18 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, name, job, sql, keys):
     d = os.path.join(data_root, folder)
     assert_same_rows(job(spark, d), duck_query(d, sql), keys, rel=1e-7)
+
+
+def test_report_suite_matches_single_reports(spark, medium_dir):
+    suite = g.run_giving_reports(spark, medium_dir)
+    assert set(suite) >= {"giving_by_quintile", "giving_tests", "giving_by_state"}
+    from sql_compare import assert_same_rows
+    assert_same_rows(suite["giving_by_quintile"],
+                     g.run_giving_by_quintile(spark, medium_dir).toPandas(), ["inc_quint", "measure"])
+
+
+def test_food_report_suite_runs(spark, medium_dir):
+    from weightwise.plans import ce_food
+    suite = ce_food.run_food_reports(spark, medium_dir)
+    assert suite["food_distribution"].count() > 0
+    assert suite["income_hours_correlation"].first().n > 0

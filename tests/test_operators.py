@@ -201,3 +201,10 @@ def test_bucketed_and_single_bucket_paths_agree_on_skewed_groups(spark):
     ra = {r.x: r.pct_rank for r in percent_rank(df, "x", buckets=16, small_rows=0).collect()}
     rb = {r.x: r.pct_rank for r in percent_rank(df, "x").collect()}
     assert ra == rb
+
+
+def test_concat_key_and_cast_code(spark):
+    from weightwise.functions.scalars import cast_code, concat_key
+    df = spark.createDataFrame([(101, 5, " 6"), (102, 12, ""), (103, None, "x1")], "id long, mo int, st string")
+    got = [(r.k, r.s) for r in df.select(concat_key("id", "mo").alias("k"), cast_code("st").alias("s")).collect()]
+    assert got == [("1015", 6), ("10212", None), ("103", None)]
