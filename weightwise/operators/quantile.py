@@ -41,7 +41,8 @@ def _weighted_distinct(df: DataFrame, value: str, weight: str | None, keys: list
 
 def _cumulated(df: DataFrame, value: str, weight: str | None, keys: list[str],
                buckets: int, accuracy: int, stage: bool = True,
-               small_rows: int = SINGLE_BUCKET_ROWS) -> tuple[DataFrame, DataFrame]:
+               small_rows: int = SINGLE_BUCKET_ROWS,
+               input_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Distinct values with running weight ``_run`` inside their bucket, and the
     bucket table with offset ``_off`` (weight of earlier buckets), end ``_end``
     and group total ``_tot``.  The cumulative weight of a value is ``_off + _run``.
@@ -49,13 +50,16 @@ def _cumulated(df: DataFrame, value: str, weight: str | None, keys: list[str],
     The pooled distinct values feed several branches (split points, buckets,
     running sums); with ``stage`` they are written once to the shared work
     folder, so the input is computed once however it was derived.  A written
-    table of at most ``small_rows`` rows is accumulated in one bucket per group.
+    table of at most ``small_rows`` rows (or an input the caller knows to have
+    at most that many, ``input_rows``) is accumulated in one bucket per group.
     """
     d = _weighted_distinct(df, value, weight, keys)
     if stage:
         d = stage_table(d, "quantile_values")
         if d.count() <= small_rows:
             buckets = 1
+    elif input_rows is not None and input_rows <= small_rows:
+        buckets = 1
     d = assign_buckets(d, keys, "_x", buckets, accuracy)
     within = (Window.partitionBy(*keys, "_b").orderBy("_x")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -88,7 +92,8 @@ def weighted_quantiles(df: DataFrame, value: str, weight: str | None = None,
                        method: str = "inverse_cdf",
                        buckets: int = DEFAULT_BUCKETS,
                        accuracy: int = DEFAULT_ACCURACY, stage: bool = True,
-                       small_rows: int = SINGLE_BUCKET_ROWS) -> DataFrame:
+                       small_rows: int = SINGLE_BUCKET_ROWS,
+                       input_rows: int | None = None) -> DataFrame:
     """One row per (group, probability) with the weighted quantile of ``value``.
 
     Groups without any usable row produce no row; join the result to the groups
@@ -101,7 +106,7 @@ def weighted_quantiles(df: DataFrame, value: str, weight: str | None = None,
     if method != "inverse_cdf":
         raise ValueError(f"unknown method {method!r}")
     df, gkeys = with_group_key(df, keys)
-    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy, stage, small_rows)
+    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy, stage, small_rows, input_rows)
     bt = bt.withColumn("_p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
     crossing = _crossing(bt, gkeys, F.col("_p") * F.col("_tot"))
     rows = null_safe_join(d, crossing, gkeys, extra=["_b"])

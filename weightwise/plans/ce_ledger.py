@@ -44,8 +44,8 @@ def ledger_category_medians(interviews: DataFrame, ledger: DataFrame) -> DataFra
         F.sum("_n").alias("lines"),
         F.sum("_w").alias("weight"),
         F.try_divide(F.sum(F.col("_w") * F.col("cost")), F.sum("_w")).alias("wtd_mean"))
-    medians = weighted_quantiles(pooled, "cost", "_wpos", (0.5,), ["ucc"],
-                                 out="wtd_median", stage=False).drop("prob")
+    medians = weighted_quantiles(pooled, "cost", "_wpos", (0.5,), ["ucc"], out="wtd_median",
+                                 stage=False, input_rows=pooled.count()).drop("prob")
     return stats.join(medians, "ucc", "left").select("ucc", "lines", "weight", "wtd_mean", "wtd_median")
 
 
