@@ -255,13 +255,7 @@ def giving_by_state(features: DataFrame, states: DataFrame) -> DataFrame:
                                                        where=share_ok)).alias("avg_pct"),
                      (F.lit(100.0) * weighted_mean_agg(
                          F.col("pct_educ_of_income") + F.col("pct_other_of_income"),
-                         "finlwt21", "propagate", where=nonrel_ok)).alias("avg_non_religious_pct"),
-                     F.count(F.when(share_ok, 1)).alias("_n1"),
-                     F.count(F.when(nonrel_ok, 1)).alias("_n2")))
-    per_state = per_state.select(
-        "state",
-        F.when(F.col("_n1") > 0, F.col("avg_pct")).alias("avg_pct"),
-        F.when(F.col("_n2") > 0, F.col("avg_non_religious_pct")).alias("avg_non_religious_pct"))
+                         "finlwt21", "propagate", where=nonrel_ok)).alias("avg_non_religious_pct")))
     return states.select("state", "s_names").join(per_state, "state", "left")
 
 
