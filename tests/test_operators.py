@@ -208,3 +208,13 @@ def test_concat_key_and_cast_code(spark):
     df = spark.createDataFrame([(101, 5, " 6"), (102, 12, ""), (103, None, "x1")], "id long, mo int, st string")
     got = [(r.k, r.s) for r in df.select(concat_key("id", "mo").alias("k"), cast_code("st").alias("s")).collect()]
     assert got == [("1015", 6), ("10212", None), ("103", None)]
+
+
+def test_hot_group_is_spread_over_many_buckets(spark):
+    from weightwise.operators._ranges import assign_buckets
+    # a third of all rows in one group, with many distinct values
+    rows = [("hot", float(i)) for i in range(3000)] + [(f"g{i % 50}", float(i)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    b = assign_buckets(df, ["g"], "x", 64, 2000)
+    sizes = [r["count"] for r in b.where("g = 'hot'").groupBy("_b").count().collect()]
+    assert len(sizes) >= 48 and max(sizes) <= 3 * 3000 / 64
