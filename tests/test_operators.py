@@ -218,3 +218,16 @@ def test_hot_group_is_spread_over_many_buckets(spark):
     b = assign_buckets(df, ["g"], "x", 64, 2000)
     sizes = [r["count"] for r in b.where("g = 'hot'").groupBy("_b").count().collect()]
     assert len(sizes) >= 48 and max(sizes) <= 3 * 3000 / 64
+
+
+def test_weighted_summary_matches_single_operators(spark):
+    from weightwise.operators.summary import weighted_summary
+    rows = [("a", 10.0, 1.0, 1.0), ("a", 20.0, None, 1.0), ("a", 30.0, 5.0, 2.0), ("b", 40.0, 2.0, 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double, w double")
+    got = {(r.g, r.measure): r for r in
+           weighted_summary(df, ["g"], {"x": "x", "y": "y"}, "w", probs=(0.5, 0.9)).collect()}
+    ax = got[("a", "x")]
+    assert ax.n == 3 and ax.mean == pytest.approx(20.0) and ax.wtd_mean == pytest.approx(22.5)
+    assert ax.q50 == 20.0 and ax.q90 == 30.0
+    ay = got[("a", "y")]
+    assert ay.mean == pytest.approx(3.0) and ay.wtd_mean == pytest.approx(11.0 / 3) and ay.q50 == 5.0

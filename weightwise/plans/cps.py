@@ -15,8 +15,7 @@ from weightwise.functions.bins import bin_right_closed
 from weightwise.functions.scalars import poverty_ratio, ratio, round_half_even
 from weightwise.operators.frames import ordered_report
 from weightwise.operators.link import join_lookup
-from weightwise.operators.quantile import weighted_quantiles
-from weightwise.operators.rank import percent_rank
+from weightwise.operators.rank import percent_rank, percentile_curve
 from weightwise.operators.tabulate import pivot_crosstab, row_percentages
 from weightwise.plans import sql_parts as sql
 from weightwise.sources.lookups import INFLATION_TO_2022, inflation_factors
@@ -49,7 +48,7 @@ def childcare_burden_curve(cps: DataFrame, year: int = ANALYSIS_YEAR) -> DataFra
             .where((F.col("spmchxpns") > 0) & (F.col("nchlt5") > 0) & (F.col("ppl") > 0))
             .withColumn("share", ratio("spmchxpns", "ftotval"))
             .withColumn("ptile_grp", round_half_even(F.col("ppl_rank"), 2)))
-    med = weighted_quantiles(rows, "share", "asecwth", (0.5,), ["ptile_grp"], out="_m").drop("prob")
+    med = percentile_curve(rows, "ppl_rank", "share", "asecwth", digits=2, out="_m")
     counts = rows.groupBy("ptile_grp").agg(F.count(F.lit(1)).alias("n"))
     out = counts.join(med, "ptile_grp", "left")
     return out.select("ptile_grp", (F.lit(100.0) * round_half_even(F.col("_m"), 3)).alias("median_pct"),
