@@ -21,6 +21,7 @@ from pyspark.sql.types import (ArrayType, IntegerType, StringType, StructField,
 CODEBOOK_SCHEMA = StructType([
     StructField("_name", StringType()),
     StructField("_dcml", IntegerType()),
+    StructField("_rectype", StringType()),
     StructField("location", StructType([
         StructField("_StartPos", IntegerType()),
         StructField("_EndPos", IntegerType()),
@@ -45,6 +46,7 @@ class Variable:
     numeric: bool
     label: str | None
     description: str | None
+    record_types: tuple[str, ...] = ()
 
 
 def read_codebook(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +64,8 @@ def read_codebook(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.lower("varFormat._type"), F.lit("numeric")).alias("type"),
         F.trim("labl").alias("label"),
         F.trim("txt").alias("description"),
-        F.col("catgry").alias("categories"))
+        F.col("catgry").alias("categories"),
+        F.trim("_rectype").alias("record_types"))
 
 
 def value_labels(codebook: DataFrame) -> DataFrame:
@@ -75,9 +78,11 @@ def value_labels(codebook: DataFrame) -> DataFrame:
 def layout(codebook: DataFrame) -> list[Variable]:
     """The variables in column order (one small row per variable, on the driver)."""
     rows = codebook.select("name", "start", "width", "decimals", "type", "label",
-                           "description").collect()
+                           "description", "record_types").collect()
     return sorted((Variable(r.name, r.start, r.width, r.decimals, r.type != "character",
-                            r.label, r.description) for r in rows), key=lambda v: v.start)
+                            r.label, r.description,
+                            tuple((r.record_types or "").split())) for r in rows),
+                  key=lambda v: (v.start, v.name))
 
 
 def _field(v: Variable) -> Column:
@@ -105,6 +110,30 @@ def load_extract(spark: SparkSession, data_path: str, variables: Sequence[Variab
         for v in chosen])
 
 
+def load_hierarchical(spark: SparkSession, data_path: str, variables: Sequence[Variable],
+                      record_type: str) -> dict[str, DataFrame]:
+    """Split a hierarchical fixed-width extract into one typed table per record type.
+
+    Every line starts with the ``record_type`` variable; each other variable
+    lists the record types it belongs to (``rectype`` in the codebook; none
+    means all types).  One text scan feeds every table: each table filters
+    the lines of its type and parses only its own variables.
+    """
+    by_name = {v.name: v for v in variables}
+    rt = by_name[record_type.lower()]
+    codes = sorted({t for v in variables for t in v.record_types})
+    text = spark.read.text(data_path)
+    kind = F.trim(F.substring(F.col("value"), rt.start, rt.width))
+    tables = {}
+    for code in codes:
+        own = [v for v in variables if v.name == rt.name or not v.record_types or code in v.record_types]
+        tables[code] = text.where(kind == F.lit(code)).select(*[
+            _field(v).alias(v.name, metadata={"label": v.label or "",
+                                              "description": v.description or ""})
+            for v in own])
+    return tables
+
+
 def decode_labels(df: DataFrame, labels: DataFrame, suffix: str = "_label",
                   columns: Iterable[str] | None = None) -> DataFrame:
     """Add ``<column><suffix>`` with the value label of each coded column's value.
