@@ -27,7 +27,7 @@ from weightwise.sources.tables import read_table
 
 QUARTER = "file_qtr"
 TABLES = ("ce_interviews", "ce_expenditures")
-LOG_SCHEMA = "table_name string, file_qtr string, rows_in bigint, rows_out bigint, orphan_lines bigint"
+LOG_SCHEMA = "table_name string, file_qtr string, rows_in bigint, rows_out bigint"
 
 
 def stack_deliveries(deliveries: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,13 +64,14 @@ def committed_quarters(spark: SparkSession, out_dir: str) -> DataFrame:
 def ingest_quarters(interviews: DataFrame, expenditures: DataFrame, out_dir: str) -> DataFrame:
     """Write pending quarters of both tables under ``out_dir`` and return the per-quarter summary.
 
-    The summary has one row per (table_name, file_qtr): rows as delivered,
-    rows as written, and expenditure lines whose ``newid`` has no interview.
+    The summary has one row per (table_name, file_qtr) written so far: rows as
+    delivered, rows as written, and expenditure lines whose ``newid`` has no
+    interview in any written quarter (recounted on every run, since a later
+    delivery can bring the interview of an earlier line).
     """
     spark = interviews.sparkSession
     interviews, expenditures = case_columns(interviews), case_columns(expenditures)
     done = {(r["table_name"], r[QUARTER]) for r in committed_quarters(spark, out_dir).collect()}
-    known_ids = interviews.select("newid").distinct()
     batch = uuid.uuid4().hex[:12]
     for name, df in (("ce_interviews", interviews), ("ce_expenditures", expenditures)):
         delivered = df.groupBy(QUARTER).agg(F.count(F.lit(1)).alias("rows_in"))
@@ -88,20 +89,29 @@ def ingest_quarters(interviews: DataFrame, expenditures: DataFrame, out_dir: str
         part.write.mode("append").partitionBy(QUARTER).parquet(f"{out_dir}/{name}")
         written = (spark.read.parquet(f"{out_dir}/{name}").where(F.col(QUARTER).isin(pending))
                    .groupBy(QUARTER).agg(F.count(F.lit(1)).alias("rows_out")))
-        if name == "ce_expenditures":
-            orphans = (df.where(F.col(QUARTER).isin(pending)).join(known_ids, "newid", "left_anti")
-                       .groupBy(QUARTER).agg(F.count(F.lit(1)).alias("orphan_lines")))
-        else:
-            orphans = delivered.select(QUARTER, F.lit(0).cast("long").alias("orphan_lines"))
         summary = (delivered.where(F.col(QUARTER).isin(pending))
-                   .join(written, QUARTER, "left").join(orphans, QUARTER, "left")
+                   .join(written, QUARTER, "left")
                    .select(F.lit(name).alias("table_name"), QUARTER, "rows_in",
-                           F.coalesce("rows_out", F.lit(0)).cast("long").alias("rows_out"),
-                           F.coalesce("orphan_lines", F.lit(0)).cast("long").alias("orphan_lines")))
+                           F.coalesce("rows_out", F.lit(0)).cast("long").alias("rows_out")))
         rows = summary.collect()
         spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(
             f"{out_dir}/_commits/batch={batch}-{name}")
-    return committed_quarters(spark, out_dir)
+    return _with_orphans(spark, out_dir, committed_quarters(spark, out_dir))
+
+
+def _with_orphans(spark: SparkSession, out_dir: str, log: DataFrame) -> DataFrame:
+    """Add, per written expenditure quarter, the lines whose unit has no written interview."""
+    if not _fs_exists(spark, f"{out_dir}/ce_expenditures"):
+        return log.withColumn("orphan_lines", F.lit(0).cast("long"))
+    lines = spark.read.parquet(f"{out_dir}/ce_expenditures").select("newid", QUARTER)
+    if _fs_exists(spark, f"{out_dir}/ce_interviews"):
+        units = spark.read.parquet(f"{out_dir}/ce_interviews").select("newid").distinct()
+        lines = lines.join(units, "newid", "left_anti")
+    orphans = (lines.groupBy(QUARTER).agg(F.count(F.lit(1)).alias("orphan_lines"))
+               .withColumn("table_name", F.lit("ce_expenditures")))
+    return (log.join(orphans, ["table_name", QUARTER], "left")
+            .select("table_name", QUARTER, "rows_in", "rows_out",
+                    F.coalesce("orphan_lines", F.lit(0)).cast("long").alias("orphan_lines")))
 
 
 def read_ingested(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
