@@ -14,6 +14,8 @@ CASES = [
      ["grouping", "grp", "measure", "statistic"]),
     ("food_by_earner_status", ce_food.run_food_by_earner_status, ce_food.FOOD_BY_EARNER_STATUS_SQL,
      ["grouping", "sahp", "fam_size_grp"]),
+    ("food_share_by_month", ce_food.run_food_share_by_month, ce_food.FOOD_SHARE_BY_MONTH_SQL,
+     ["ref_mo", "measure"]),
     ("income_hours_correlation", ce_food.run_income_hours_correlation,
      ce_food.INCOME_HOURS_CORRELATION_SQL, ["n"]),
 ]

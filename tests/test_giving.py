@@ -18,6 +18,8 @@ CASES = [
      ["state"]),
     ("giving_in_month", g.run_giving_in_month, g.GIVING_IN_MONTH_SQL, ["bucket_lo"]),
     ("giving_by_state", g.run_giving_by_state, g.GIVING_BY_STATE_SQL, ["state"]),
+    ("giving_by_family_type", g.run_giving_by_family_type, g.GIVING_BY_FAMILY_TYPE_SQL,
+     ["fam_type"]),
 ]
 
 

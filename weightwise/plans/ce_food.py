@@ -21,6 +21,7 @@ from weightwise.operators.estimate import category_totals, weighted_mean_agg
 from weightwise.operators.inference import pearson_correlation, welch_t_test
 from weightwise.operators.quantile import weighted_quantiles
 from weightwise.operators.rank import percent_rank
+from weightwise.operators.summary import weighted_summary
 from weightwise.plans import sql_parts as sql
 from weightwise.plans.ce_units import (QUINTILE_LABELS, RANK_QUINTILE_BREAKS, consumer_units)
 from weightwise.session import stage_table
@@ -104,6 +105,23 @@ def food_distribution(food: DataFrame) -> DataFrame:
     return medians.select(*cols).unionByName(means.select(*cols))
 
 
+def food_share_by_month(food: DataFrame) -> DataFrame:
+    """Seasonality of grocery spending: home groceries and their share of income per month.
+
+    Unit-months of units with positive income only (a share of a zero or
+    negative income is not a share).  ``pct_groceries`` is twelve times the
+    month's home groceries over annual income.  Per reference month and measure:
+    ``n``, unweighted ``mean``, weighted ``wtd_mean`` and weighted median
+    ``wtd_median``, from one aggregation and one quantile job for both measures.
+    """
+    rows = (food.where(F.col("fincbtxm") > 0)
+            .withColumn("pct_groceries", F.col("groc_home") * 12.0 / F.col("fincbtxm")))
+    out = weighted_summary(rows, ["ref_mo"], {"groc_home": "groc_home",
+                                             "pct_groceries": "pct_groceries"}, "finlwt21")
+    return out.select("ref_mo", "measure", "n", "mean", "wtd_mean",
+                      F.col("q50").alias("wtd_median"))
+
+
 def _two_adult(food: DataFrame) -> DataFrame:
     return (food.where(F.col("fam_type").isin(TWO_ADULT_TYPES))
             .withColumn("sahp", missingness_flag("inc_hrs1", "inc_hrs2")))
@@ -175,6 +193,10 @@ def run_food_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return food_distribution(_food(spark, data_dir))
 
 
+def run_food_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return food_share_by_month(_food(spark, data_dir, stage=False))
+
+
 def run_food_by_earner_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return food_by_earner_status(_food(spark, data_dir))
 
@@ -194,6 +216,7 @@ def run_food_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
         "food_features": food,
         "food_distribution": food_distribution(food),
         "food_by_earner_status": food_by_earner_status(food),
+        "food_share_by_month": food_share_by_month(food),
         "food_tests": food_tests(food),
         "income_hours_correlation": income_hours_correlation(food),
     }
@@ -274,3 +297,14 @@ SELECT count(*) AS n,
   CASE WHEN count(*) >= 2 AND count(x) = count(*) AND stddev_samp(x) * stddev_samp(y) <> 0
        THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS r
 FROM h"""
+
+FOOD_SHARE_BY_MONTH_SQL = f"""WITH f AS (SELECT * FROM ({FOOD_FEATURES_SQL}) WHERE fincbtxm > 0),
+long AS (SELECT ref_mo, 'groc_home' AS measure, groc_home::DOUBLE AS x, finlwt21 FROM f
+         UNION ALL
+         SELECT ref_mo, 'pct_groceries', groc_home * 12e0 / fincbtxm, finlwt21 FROM f),
+s AS (SELECT ref_mo, measure, count(*) AS n, avg(x) AS mean,
+             sum(finlwt21 * x) / nullif(sum(finlwt21) FILTER (WHERE x IS NOT NULL), 0) AS wtd_mean
+      FROM long GROUP BY ref_mo, measure),
+med AS ({sql.weighted_median('long', ['ref_mo', 'measure'], 'x', 'finlwt21', 'wtd_median')})
+SELECT s.ref_mo, s.measure, s.n, s.mean, s.wtd_mean, med.wtd_median
+FROM s LEFT JOIN med ON s.ref_mo = med.ref_mo AND s.measure = med.measure"""

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from weightwise.functions.bins import bin_bounds
 from weightwise.functions.scalars import is_finite, ratio
-from weightwise.operators.estimate import category_totals, mean_agg, weighted_mean_agg
+from weightwise.operators.estimate import (category_totals, mean_agg, weighted_count_agg,
+                                           weighted_mean_agg)
 from weightwise.operators.frames import in_range
 from weightwise.operators.inference import welch_t_test
 from weightwise.operators._ranges import null_safe_join
@@ -53,15 +54,17 @@ FEATURE_COLUMNS = [
 ]
 
 
-def giving_features(interviews: DataFrame, ledger: DataFrame, ref_month: int | None = None) -> DataFrame:
+def giving_features(interviews: DataFrame, ledger: DataFrame, ref_month: int | None = None,
+                    extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per consumer unit with its giving totals, income groups and shares.
 
     A category total is the sum of its lines' costs; a null cost makes it
     missing, and missing totals are 0.  With ``ref_month`` only lines referring
     to that calendar month count.  Shares of income use quarterly income
     (annual income / 4); ``x/0`` is signed infinity and ``0/0`` null.
+    ``extra_columns`` are further interview columns carried to the end of the row.
     """
-    units = consumer_units(interviews).select(*UNIT_COLUMNS)
+    units = consumer_units(interviews).select(*UNIT_COLUMNS, *extra_columns)
     month = None if ref_month is None else (F.col("ref_mo") == F.lit(ref_month))
     totals = category_totals(ledger, ["newid"], "ucc", "cost", GIVING_CATEGORIES,
                              nulls="propagate", fill=None, extra_filter=month)
@@ -79,7 +82,7 @@ def giving_features(interviews: DataFrame, ledger: DataFrame, ref_month: int | N
         "pct_educ_of_income": ratio(F.col("total_educ"), quarterly_income),
         "pct_other_of_income": ratio(F.col("total_other"), quarterly_income),
     })
-    return f.select(*FEATURE_COLUMNS)
+    return f.select(*FEATURE_COLUMNS, *extra_columns)
 
 
 def political_lines(ledger: DataFrame) -> DataFrame:
@@ -259,6 +262,34 @@ def giving_by_state(features: DataFrame, states: DataFrame) -> DataFrame:
     return states.select("state", "s_names").join(per_state, "state", "left")
 
 
+def giving_by_family_type(features: DataFrame) -> DataFrame:
+    """Giving and its share of income per consumer-unit family type.
+
+    ``features`` is the unit table with ``fam_type`` carried along.  Per family
+    type (a missing type is a group of its own): ``n`` units, their ``weight``,
+    ``pct_giving`` (weighted percent of units giving anything), ``wtd_avg_total``
+    (weighted mean quarterly giving over all units), ``wtd_median_givers``
+    (weighted median quarterly giving among givers) and ``avg_pct_of_income``
+    (100 x weighted mean share of quarterly income, over shares in [0, 2) as in
+    the state report).  Units without a weight stay out of the weighted cells.
+    The means share one aggregation; the median is one quantile job.
+    """
+    share_ok = is_finite(F.col("pct_of_income")) & in_range("pct_of_income", 0, 2)
+    gives = F.col("total") > 0
+    stats = features.groupBy("fam_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        weighted_count_agg("finlwt21").alias("weight"),
+        weighted_mean_agg(F.when(gives, 100.0).otherwise(0.0), "finlwt21").alias("pct_giving"),
+        weighted_mean_agg("total", "finlwt21").alias("wtd_avg_total"),
+        (F.lit(100.0) * weighted_mean_agg("pct_of_income", "finlwt21", where=share_ok))
+        .alias("avg_pct_of_income"))
+    medians = weighted_quantiles(features.where(gives), "total", "finlwt21", (0.5,), ["fam_type"],
+                                 out="wtd_median_givers").drop("prob")
+    out = null_safe_join(stats, medians, ["fam_type"], how="left")
+    return out.select("fam_type", "n", "weight", "pct_giving", "wtd_avg_total", "wtd_median_givers",
+                      "avg_pct_of_income")
+
+
 # Jobs over a folder of survey tables ------------------------------------------------
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -314,6 +345,12 @@ def run_giving_incidence_by_state(spark: SparkSession, data_dir: str) -> DataFra
     return giving_incidence_by_state(_features(spark, data_dir))
 
 
+def run_giving_by_family_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Giving by family type, from a unit table that carries ``fam_type``."""
+    interviews, ledger = _inputs(spark, data_dir)
+    return giving_by_family_type(giving_features(interviews, ledger, extra_columns=("fam_type",)))
+
+
 def run_giving_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
     interviews, ledger = _inputs(spark, data_dir)
     return giving_in_month(interviews, ledger, 12)
@@ -342,14 +379,15 @@ def run_giving_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFram
 
 # Reference SQL (DuckDB, over the raw tables) ----------------------------------------
 
-def _giving_features_sql(month_filter: str = "") -> str:
+def _giving_features_sql(month_filter: str = "", extra: tuple[str, ...] = ()) -> str:
     def total(code):
         f = f"ucc = {code}{month_filter}"
         return (f"CASE WHEN count(*) FILTER (WHERE {f}) = count(cost) FILTER (WHERE {f}) "
                 f"THEN sum(cost) FILTER (WHERE {f}) END")
     qi = "(fincbtxm / 4e0)"
+    more = "".join(f", {c}" for c in extra)
     return f"""WITH units AS (
-  SELECT DISTINCT newid, finlwt21, fincbtxm, inc_rank, state, smsastat FROM ce_interviews),
+  SELECT DISTINCT newid, finlwt21, fincbtxm, inc_rank, state, smsastat{more} FROM ce_interviews),
 tot AS (
   SELECT newid, {total(OTHER_GIVING)} AS total_other, {total(RELIGIOUS_GIVING)} AS total_relig,
          {total(EDUCATIONAL_GIVING)} AS total_educ
@@ -368,7 +406,7 @@ SELECT newid, finlwt21, fincbtxm, inc_rank, state, smsastat, total_other, total_
   {sql.ratio('total_educ', 'total')} AS pct_educ, {sql.ratio('total', qi)} AS pct_of_income,
   {sql.ratio('total_relig', qi)} AS pct_relig_of_income,
   {sql.ratio('total_educ', qi)} AS pct_educ_of_income,
-  {sql.ratio('total_other', qi)} AS pct_other_of_income
+  {sql.ratio('total_other', qi)} AS pct_other_of_income{more}
 FROM g"""
 
 
@@ -464,3 +502,20 @@ a AS (SELECT st,
   FROM u GROUP BY st)
 SELECT s.state, s.s_names, a.avg_pct, a.avg_non_religious_pct
 FROM state_names s LEFT JOIN a ON s.state = a.st"""
+
+GIVING_BY_FAMILY_TYPE_SQL = f"""WITH f AS ({_giving_features_sql(extra=("fam_type",))}),
+u AS (SELECT fam_type, finlwt21, total, pct_of_income,
+             (pct_of_income IS NOT NULL AND isfinite(pct_of_income) AND pct_of_income >= 0
+              AND pct_of_income < 2) AS ok
+      FROM f),
+a AS (SELECT fam_type, count(*) AS n, coalesce(sum(finlwt21), 0)::DOUBLE AS weight,
+  sum(finlwt21 * CASE WHEN total > 0 THEN 100e0 ELSE 0e0 END) / nullif(sum(finlwt21), 0) AS pct_giving,
+  sum(finlwt21 * total) / nullif(sum(finlwt21), 0) AS wtd_avg_total,
+  100e0 * (sum(finlwt21 * pct_of_income) FILTER (WHERE ok)
+           / nullif(sum(finlwt21) FILTER (WHERE ok AND finlwt21 IS NOT NULL), 0)) AS avg_pct_of_income
+  FROM u GROUP BY fam_type),
+givers AS (SELECT * FROM u WHERE total > 0),
+med AS ({sql.weighted_median('givers', ['fam_type'], 'total', 'finlwt21', 'wtd_median_givers')})
+SELECT a.fam_type, a.n, a.weight, a.pct_giving, a.wtd_avg_total, med.wtd_median_givers,
+       a.avg_pct_of_income
+FROM a LEFT JOIN med ON a.fam_type IS NOT DISTINCT FROM med.fam_type"""
