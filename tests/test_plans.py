@@ -5,6 +5,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from weightwise.operators.quantile import weighted_quantiles
 from weightwise.operators.rank import percent_rank
@@ -62,3 +63,34 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     schemas = re.findall(r"ReadSchema: struct<(.*?)>", plan)
     for s in schemas:
         assert "gift" not in s and "pubflag" not in s and "childage" not in s
+
+
+def _final_plan(df):
+    df.collect()
+    return executed_plan(df).split("Initial Plan")[0]
+
+
+@pytest.mark.parametrize("job", [time_use.run_annual_hours_by_group, time_use.run_activity_duration,
+                                 time_use.run_shopping_time_by_year],
+                         ids=["annual_hours_by_group", "activity_duration", "shopping_time_by_year"])
+def test_person_level_diary_results_scan_once_without_joins(spark, small_dir, job):
+    plan = _final_plan(job(spark, small_dir))
+    assert plan.count("time_use_records.parquet") == 1, plan
+    assert "Join" not in plan, plan
+
+
+def test_case_table_combines_map_side_for_a_hot_case(spark):
+    # Made-up diary: one case holds most activity rows.
+    hot = [(1, 3, None, None, 70101, 10, None) for _ in range(3000)]
+    rows = hot + [(1, 2, 1.5, 2003, None, None, None), (1, 1, None, None, None, None, 1)]
+    rows += [(c, 2, 1.0, 2004, None, None, None) for c in range(2, 50)]
+    schema = "caseid long, rectype int, wt06 double, year int, activity int, duration int, hh_child int"
+    records = spark.createDataFrame(rows, schema).withColumns(
+        {"sex": F.lit(1), "kidund13": F.lit(0), "day": F.lit(1)}).repartition(8)
+    cases = time_use.case_totals(records, [70101])
+    plan = _final_plan(cases)
+    before_shuffle = plan[plan.index("Exchange hashpartitioning(caseid"):]
+    assert "HashAggregate" in before_shuffle and "partial_" in before_shuffle, plan
+    got = {r.caseid: r for r in cases.collect()}
+    assert got[1].n_70101 == 3000 and got[1].sum_70101 == 30000 and got[1].hh_child == 1
+    assert len(got) == 49 and got[2].n_70101 == 0
