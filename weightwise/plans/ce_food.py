@@ -194,7 +194,7 @@ def run_food_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_food_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return food_share_by_month(_food(spark, data_dir, stage=False))
+    return food_share_by_month(_food(spark, data_dir))
 
 
 def run_food_by_earner_status(spark: SparkSession, data_dir: str) -> DataFrame:

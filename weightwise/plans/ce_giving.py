@@ -346,9 +346,14 @@ def run_giving_incidence_by_state(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_giving_by_family_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Giving by family type, from a unit table that carries ``fam_type``."""
+    """Giving by family type, from a unit table that carries ``fam_type``.
+
+    The means and the median both read the unit table, so it is written once
+    and the ledger is scanned a single time.
+    """
     interviews, ledger = _inputs(spark, data_dir)
-    return giving_by_family_type(giving_features(interviews, ledger, extra_columns=("fam_type",)))
+    units = giving_features(interviews, ledger, extra_columns=("fam_type",))
+    return giving_by_family_type(stage_table(units, "giving_features"))
 
 
 def run_giving_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
