@@ -22,6 +22,8 @@ CASES = [
      ["ptile_grp"]),
     ("childcare_burden_crosstab", cps.run_childcare_burden_crosstab,
      cps.CHILDCARE_BURDEN_CROSSTAB_SQL, ["income_quint"]),
+    ("childcare_burden_by_year", cps.run_childcare_burden_by_year, cps.CHILDCARE_BURDEN_BY_YEAR_SQL,
+     ["year"]),
     ("work_hours_by_era", heritage.run_work_hours_by_era, heritage.WORK_HOURS_BY_ERA_SQL,
      ["era", "empstat"]),
 ]

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from weightwise.functions.bins import bin_right_closed
 from weightwise.functions.scalars import poverty_ratio, ratio, round_half_even
+from weightwise.operators.estimate import weighted_mean_agg
 from weightwise.operators.frames import ordered_report
 from weightwise.operators.link import join_lookup
+from weightwise.operators.quantile import weighted_quantiles
 from weightwise.operators.rank import percent_rank, percentile_curve
 from weightwise.operators.tabulate import pivot_crosstab, row_percentages
 from weightwise.plans import sql_parts as sql
 from weightwise.sources.lookups import INFLATION_TO_2022, inflation_factors
+from weightwise.session import stage_table
 from weightwise.sources.text import write_report_csv
 from weightwise.sources.tables import read_table
 
@@ -84,6 +87,35 @@ def real_income(cps: DataFrame) -> DataFrame:
                          (F.col("ftotval") * F.col("factor")).alias("real_income"))
 
 
+def childcare_burden_by_year(cps: DataFrame) -> DataFrame:
+    """Trend of the childcare burden over all survey years.
+
+    Records of paying families with a child under 5 and positive income, on the
+    person grain and household weight ``asecwth`` of the burden curve.  Per
+    year: ``n`` records, ``median_pct`` (100 x weighted median cost share of
+    income), ``pct_above_20`` (weighted percent with a share above 0.2) and
+    ``real_cost_mean`` (weighted mean cost in 2022 dollars; null for years
+    without an adjustment factor).  The selected records are written once and
+    feed both the means and the median.
+    """
+    rows = (cps.where((F.col("spmchxpns") > 0) & (F.col("nchlt5") > 0) & (F.col("ftotval") > 0))
+            .select("year", "spmchxpns", "ftotval", "asecwth"))
+    rows = join_lookup(rows, inflation_factors(cps.sparkSession), ["year"], "left",
+                       rows_bound=len(INFLATION_TO_2022))
+    rows = stage_table(rows.select(
+        "year", "asecwth", (F.col("spmchxpns") / F.col("ftotval")).alias("share"),
+        (F.col("spmchxpns") * F.col("factor")).alias("real_cost")), "burden_rows")
+    above = F.when(F.col("share") > 0.2, 1.0).otherwise(0.0)
+    stats = rows.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.lit(100.0) * weighted_mean_agg(above, "asecwth")).alias("pct_above_20"),
+        weighted_mean_agg("real_cost", "asecwth").alias("real_cost_mean"))
+    med = weighted_quantiles(rows, "share", "asecwth", (0.5,), ["year"], out="_m").drop("prob")
+    out = stats.join(med, "year", "left")
+    return out.select("year", "n", (F.lit(100.0) * F.col("_m")).alias("median_pct"), "pct_above_20",
+                      "real_cost_mean")
+
+
 # Jobs over a folder of survey tables ------------------------------------------------
 
 def run_poverty_ratio_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +134,10 @@ def run_childcare_burden_crosstab(spark: SparkSession, data_dir: str) -> DataFra
                             "childcare_burden_crosstab", order=[quintile_order()])
 
 
+def run_childcare_burden_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return childcare_burden_by_year(read_table(spark, data_dir, "cps_asec"))
+
+
 def run_cps_real_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return real_income(read_table(spark, data_dir, "cps_asec"))
 
@@ -125,6 +161,21 @@ CPS_REAL_INCOME_SQL = "WITH f(year, factor) AS (VALUES " + ", ".join(
 SELECT c.cpsidp, c.year, c.ftotval, f.factor, c.ftotval * f.factor AS real_income
 FROM cps_asec c LEFT JOIN f USING (year)"""
 
+CHILDCARE_BURDEN_BY_YEAR_SQL = "WITH f(year, factor) AS (VALUES " + ", ".join(
+    f"({y}, {v!r}e0)" for y, v in INFLATION_TO_2022.items()) + f"""),
+rows AS (SELECT c.year, c.asecwth, c.spmchxpns / c.ftotval AS share, c.spmchxpns * f.factor AS real_cost
+         FROM cps_asec c LEFT JOIN f USING (year)
+         WHERE c.spmchxpns > 0 AND c.nchlt5 > 0 AND c.ftotval > 0),
+s AS (SELECT year, count(*) AS n,
+        100e0 * (sum(asecwth * CASE WHEN share > 0.2 THEN 1e0 ELSE 0e0 END) / nullif(sum(asecwth), 0))
+          AS pct_above_20,
+        sum(asecwth * real_cost) / nullif(sum(asecwth) FILTER (WHERE real_cost IS NOT NULL), 0)
+          AS real_cost_mean
+      FROM rows GROUP BY year),
+med AS ({sql.weighted_median('rows', ['year'], 'share', 'asecwth', 'm')})
+SELECT s.year, s.n, 100e0 * med.m AS median_pct, s.pct_above_20, s.real_cost_mean
+FROM s LEFT JOIN med ON s.year = med.year"""
+
 CHILDCARE_BURDEN_CURVE_SQL = f"""WITH {_RANKED_YEAR_SQL},
 rows AS (SELECT round_even(ppl_rank * 100e0, 0) / 100e0 AS ptile_grp,
                 spmchxpns / ftotval AS share, asecwth
