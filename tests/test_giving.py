@@ -20,6 +20,8 @@ CASES = [
     ("giving_by_state", g.run_giving_by_state, g.GIVING_BY_STATE_SQL, ["state"]),
     ("giving_by_family_type", g.run_giving_by_family_type, g.GIVING_BY_FAMILY_TYPE_SQL,
      ["fam_type"]),
+    ("giving_income_share", g.run_giving_income_share, g.GIVING_INCOME_SHARE_SQL,
+     ["result", "inc_quint", "category"]),
 ]
 
 

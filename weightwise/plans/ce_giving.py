@@ -524,3 +524,24 @@ med AS ({sql.weighted_median('givers', ['fam_type'], 'total', 'finlwt21', 'wtd_m
 SELECT a.fam_type, a.n, a.weight, a.pct_giving, a.wtd_avg_total, med.wtd_median_givers,
        a.avg_pct_of_income
 FROM a LEFT JOIN med ON a.fam_type IS NOT DISTINCT FROM med.fam_type"""
+
+def _wmean_propagate_sql(x: str) -> str:
+    return (f"CASE WHEN count(*) = count(finlwt21) AND count(*) = count({x}) "
+            f"THEN sum(finlwt21 * {x}) / nullif(sum(finlwt21), 0) END")
+
+
+GIVING_INCOME_SHARE_SQL = f"""WITH f AS ({GIVING_FEATURES_SQL}),
+q AS (SELECT * FROM f WHERE fincbtxm > 0 AND inc_quint IS NOT NULL AND pct_of_income < 2),
+c AS (SELECT inc_quint, finlwt21, 'relig' AS category, pct_relig_of_income AS x FROM q
+      UNION ALL SELECT inc_quint, finlwt21, 'educ', pct_educ_of_income FROM q
+      UNION ALL SELECT inc_quint, finlwt21, 'other', pct_other_of_income FROM q)
+SELECT 'category_by_quintile' AS result, inc_quint, category, 100e0 * ({_wmean_propagate_sql('x')}) AS value
+FROM c GROUP BY inc_quint, category
+UNION ALL
+SELECT 'high_income', NULL, 'total', {_wmean_propagate_sql('pct_of_income')}
+FROM f WHERE fincbtxm >= 200000
+UNION ALL
+SELECT 'non_religious', NULL, 'non_religious',
+       100e0 * ({_wmean_propagate_sql('(pct_educ_of_income + pct_other_of_income)')})
+FROM f WHERE pct_educ_of_income >= 0 AND pct_educ_of_income < 2
+  AND pct_other_of_income >= 0 AND pct_other_of_income < 2"""
