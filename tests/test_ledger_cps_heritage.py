@@ -26,6 +26,8 @@ CASES = [
      ["year"]),
     ("work_hours_by_era", heritage.run_work_hours_by_era, heritage.WORK_HOURS_BY_ERA_SQL,
      ["era", "empstat"]),
+    ("work_hours_by_wave", heritage.run_work_hours_by_wave, heritage.WORK_HOURS_BY_WAVE_SQL,
+     ["country", "year"]),
 ]
 
 
