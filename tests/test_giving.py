@@ -17,6 +17,7 @@ CASES = [
     ("giving_incidence_by_state", g.run_giving_incidence_by_state, g.GIVING_INCIDENCE_BY_STATE_SQL,
      ["state"]),
     ("giving_in_month", g.run_giving_in_month, g.GIVING_IN_MONTH_SQL, ["bucket_lo"]),
+    ("giving_by_month", g.run_giving_by_month, g.GIVING_BY_MONTH_SQL, ["ref_mo"]),
     ("giving_by_state", g.run_giving_by_state, g.GIVING_BY_STATE_SQL, ["state"]),
     ("giving_by_family_type", g.run_giving_by_family_type, g.GIVING_BY_FAMILY_TYPE_SQL,
      ["fam_type"]),
@@ -45,3 +46,11 @@ def test_food_report_suite_runs(spark, medium_dir):
     suite = ce_food.run_food_reports(spark, medium_dir)
     assert suite["food_distribution"].count() > 0
     assert suite["income_hours_correlation"].first().n > 0
+
+
+def test_december_of_giving_by_month_matches_giving_in_month(spark, medium_dir):
+    months = {r.ref_mo: r for r in g.run_giving_by_month(spark, medium_dir).collect()}
+    buckets = g.run_giving_in_month(spark, medium_dir).collect()
+    assert months[12].weight_givers == pytest.approx(sum(r.weight_givers for r in buckets))
+    everyone = sum(r.weight_givers + r.weight_nongivers for r in buckets)
+    assert months[12].pct_giving == pytest.approx(100.0 * months[12].weight_givers / everyone)

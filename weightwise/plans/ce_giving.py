@@ -14,7 +14,7 @@ unit table once and derives every report from the written copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weightwise.functions.bins import bin_bounds
@@ -245,6 +245,38 @@ def giving_in_month(interviews: DataFrame, ledger: DataFrame, ref_month: int = 1
                                           "weight_nongivers", "pct_giving")
 
 
+def giving_by_month(interviews: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Seasonality of giving: per reference month, how many of all units give, and how much.
+
+    ``giving_in_month`` for every month at once, from one ledger pass.  A
+    unit gives in month ``m`` when its total of the three categories over lines
+    referring to ``m`` is positive (a category with a null cost counts as 0, as
+    there).  Per month: ``givers``, ``weight_givers``, ``pct_giving`` (percent
+    of the weight of all units) and ``wtd_mean_giving`` (weighted mean giving in
+    that month over all units, non-givers as 0).  The weight of all units comes
+    from the same aggregation, as a row of its own.
+    """
+    units = consumer_units(interviews).select("newid", "finlwt21")
+    month = category_totals(ledger.where(F.col("ref_mo").isNotNull()), ["newid", "ref_mo"], "ucc",
+                            "cost", GIVING_CATEGORIES, nulls="propagate", fill=0.0)
+    month = month.select("newid", "ref_mo",
+                         (F.col("total_educ") + F.col("total_other") + F.col("total_relig")).alias("total"))
+    givers = month.where(F.col("total") > 0).join(units, "newid", "inner")
+    everyone = units.select(F.lit(None).cast("int").alias("ref_mo"), "finlwt21",
+                            F.lit(0.0).alias("total"))
+    rows = givers.select("ref_mo", "finlwt21", "total").unionByName(everyone)
+    per = rows.groupBy("ref_mo").agg(
+        F.count(F.lit(1)).alias("givers"),
+        F.coalesce(F.sum("finlwt21"), F.lit(0.0)).alias("weight_givers"),
+        F.sum(F.col("finlwt21") * F.col("total")).alias("_wg"))
+    # Thirteen rows (twelve months and all units): the total is a window over results.
+    all_weight = F.max(F.when(F.col("ref_mo").isNull(), F.col("weight_givers"))).over(Window.partitionBy())
+    return (per.withColumn("_all", all_weight).where(F.col("ref_mo").isNotNull())
+            .select("ref_mo", "givers", "weight_givers",
+                    F.try_divide(F.col("weight_givers") * 100.0, F.col("_all")).alias("pct_giving"),
+                    F.try_divide(F.coalesce(F.col("_wg"), F.lit(0.0)), F.col("_all")).alias("wtd_mean_giving")))
+
+
 def giving_by_state(features: DataFrame, states: DataFrame) -> DataFrame:
     """For every state: weighted mean giving share and non-religious giving share, in percent.
 
@@ -361,6 +393,11 @@ def run_giving_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return giving_in_month(interviews, ledger, 12)
 
 
+def run_giving_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    interviews, ledger = _inputs(spark, data_dir)
+    return giving_by_month(interviews, ledger)
+
+
 def run_giving_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return giving_by_state(_features(spark, data_dir), read_table(spark, data_dir, "state_names"))
 
@@ -545,3 +582,20 @@ SELECT 'non_religious', NULL, 'non_religious',
        100e0 * ({_wmean_propagate_sql('(pct_educ_of_income + pct_other_of_income)')})
 FROM f WHERE pct_educ_of_income >= 0 AND pct_educ_of_income < 2
   AND pct_other_of_income >= 0 AND pct_other_of_income < 2"""
+
+GIVING_BY_MONTH_SQL = f"""WITH units AS (SELECT DISTINCT newid, finlwt21 FROM ce_interviews),
+m AS (
+  SELECT newid, ref_mo,
+    """ + " + ".join(
+    f"coalesce(CASE WHEN count(*) FILTER (WHERE ucc = {c}) = count(cost) FILTER (WHERE ucc = {c}) "
+    f"THEN sum(cost) FILTER (WHERE ucc = {c}) END, 0)::DOUBLE"
+    for c in (EDUCATIONAL_GIVING, OTHER_GIVING, RELIGIOUS_GIVING)) + f""" AS total
+  FROM ce_expenditures
+  WHERE ref_mo IS NOT NULL AND ucc IN ({OTHER_GIVING}, {RELIGIOUS_GIVING}, {EDUCATIONAL_GIVING})
+  GROUP BY newid, ref_mo),
+g AS (SELECT m.ref_mo, u.finlwt21, m.total FROM m JOIN units u USING (newid) WHERE m.total > 0),
+w AS (SELECT sum(finlwt21) AS tw FROM units)
+SELECT g.ref_mo, count(*) AS givers, coalesce(sum(g.finlwt21), 0)::DOUBLE AS weight_givers,
+       coalesce(sum(g.finlwt21), 0) * 100e0 / nullif(any_value(w.tw), 0) AS pct_giving,
+       coalesce(sum(g.finlwt21 * g.total), 0) / nullif(any_value(w.tw), 0) AS wtd_mean_giving
+FROM g, w GROUP BY g.ref_mo"""
