@@ -256,7 +256,9 @@ def giving_by_month(interviews: DataFrame, ledger: DataFrame) -> DataFrame:
     that month over all units, non-givers as 0).  The weight of all units comes
     from the same aggregation, as a row of its own.
     """
-    units = consumer_units(interviews).select("newid", "finlwt21")
+    # The key filter matches the one the join infers, so both uses of the units
+    # are one subtree whose scan and shuffle are computed once.
+    units = consumer_units(interviews.where(F.col("newid").isNotNull())).select("newid", "finlwt21")
     month = category_totals(ledger.where(F.col("ref_mo").isNotNull()), ["newid", "ref_mo"], "ucc",
                             "cost", GIVING_CATEGORIES, nulls="propagate", fill=0.0)
     month = month.select("newid", "ref_mo",
