@@ -71,8 +71,9 @@ def _final_plan(df):
 
 
 @pytest.mark.parametrize("job", [time_use.run_annual_hours_by_group, time_use.run_activity_duration,
-                                 time_use.run_shopping_time_by_year],
-                         ids=["annual_hours_by_group", "activity_duration", "shopping_time_by_year"])
+                                 time_use.run_shopping_time_by_year, time_use.run_activity_by_weekday],
+                         ids=["annual_hours_by_group", "activity_duration", "shopping_time_by_year",
+                              "activity_by_weekday"])
 def test_person_level_diary_results_scan_once_without_joins(spark, small_dir, job):
     plan = _final_plan(job(spark, small_dir))
     assert plan.count("time_use_records.parquet") == 1, plan
