@@ -39,19 +39,14 @@ def _weighted_distinct(df: DataFrame, value: str, weight: str | None, keys: list
     return base.groupBy(*keys, "_x").agg(F.sum("_w").alias("_w"))
 
 
-def _cumulated(df: DataFrame, value: str, weight: str | None, keys: list[str],
-               buckets: int, accuracy: int, stage: bool = True,
-               small_rows: int = SINGLE_BUCKET_ROWS,
-               input_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Distinct values with running weight ``_run`` inside their bucket, and the
-    bucket table with offset ``_off`` (weight of earlier buckets), end ``_end``
-    and group total ``_tot``.  The cumulative weight of a value is ``_off + _run``.
-
-    The pooled distinct values feed several branches (split points, buckets,
-    running sums); with ``stage`` they are written once to the shared work
+def _pooled(df: DataFrame, value: str, weight: str | None, keys: list[str], buckets: int,
+            stage: bool, small_rows: int, input_rows: int | None) -> tuple[DataFrame, int]:
+    """Pooled distinct values and the bucket count to use.
+
+    With ``stage`` the pooled values are written once to the shared work
     folder, so the input is computed once however it was derived.  A written
     table of at most ``small_rows`` rows (or an input the caller knows to have
-    at most that many, ``input_rows``) is accumulated in one bucket per group.
+    at most that many, ``input_rows``) gets one bucket per group.
     """
     d = _weighted_distinct(df, value, weight, keys)
     if stage:
@@ -60,6 +55,35 @@ def _cumulated(df: DataFrame, value: str, weight: str | None, keys: list[str],
             buckets = 1
     elif input_rows is not None and input_rows <= small_rows:
         buckets = 1
+    return d, buckets
+
+
+def _single_bucket_quantiles(d: DataFrame, keys: list[str], probs: Sequence[float],
+                             out: str) -> DataFrame:
+    """Inverse weighted CDF over pooled values when each group fits one window task.
+
+    The group total is the last running sum itself, so a probability of 1
+    always reaches the largest value whatever the order of floating additions.
+    """
+    running = (Window.partitionBy(*keys).orderBy("_x")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = (d.withColumn("_run", F.sum("_w").over(running))
+         .withColumn("_tot", F.max("_run").over(Window.partitionBy(*keys)))
+         .withColumn("_p", F.explode(F.array(*[F.lit(float(p)) for p in probs]))))
+    return (d.where(F.col("_run") >= F.col("_p") * F.col("_tot"))
+            .groupBy(*keys, "_p").agg(F.min("_x").alias(out)))
+
+
+def _cumulated(d: DataFrame, keys: list[str], buckets: int,
+               accuracy: int) -> tuple[DataFrame, DataFrame]:
+    """From pooled values ``(keys, _x, _w)``: the values with running weight ``_run``
+    inside their range bucket, and the bucket table with offset ``_off`` (weight
+    of earlier buckets), end ``_end`` and group total ``_tot``.  The cumulative
+    weight of a value is ``_off + _run``.
+
+    The pooled values feed several branches (split points, buckets, running
+    sums), which is why ``_pooled`` writes them once.
+    """
     d = assign_buckets(d, keys, "_x", buckets, accuracy)
     within = (Window.partitionBy(*keys, "_b").orderBy("_x")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -98,7 +122,7 @@ def weighted_quantiles(df: DataFrame, value: str, weight: str | None = None,
 
     Groups without any usable row produce no row; join the result to the groups
     to report them as null.  ``stage`` writes the pooled values once (see
-    ``_cumulated``); turn it off only for inputs that are cheap to recompute.
+    ``_pooled``); turn it off only for inputs that are cheap to recompute.
     """
     if method == "interpolated":
         return _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out,
@@ -106,7 +130,11 @@ def weighted_quantiles(df: DataFrame, value: str, weight: str | None = None,
     if method != "inverse_cdf":
         raise ValueError(f"unknown method {method!r}")
     df, gkeys = with_group_key(df, keys)
-    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy, stage, small_rows, input_rows)
+    pooled, buckets = _pooled(df, value, weight, gkeys, buckets, stage, small_rows, input_rows)
+    if buckets <= 1:
+        result = _single_bucket_quantiles(pooled, gkeys, probs, out).withColumnRenamed("_p", prob_col)
+        return result.drop(GROUP) if not keys else result
+    d, bt = _cumulated(pooled, gkeys, buckets, accuracy)
     bt = bt.withColumn("_p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
     crossing = _crossing(bt, gkeys, F.col("_p") * F.col("_tot"))
     rows = null_safe_join(d, crossing, gkeys, extra=["_b"])
@@ -131,7 +159,8 @@ def _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out, bucke
     ``floor(h)`` and ``ceil(h)``.
     """
     df, gkeys = with_group_key(df, keys)
-    d, bt = _cumulated(df, value, weight, gkeys, buckets, accuracy, stage, small_rows)
+    pooled, buckets = _pooled(df, value, weight, gkeys, buckets, stage, small_rows, None)
+    d, bt = _cumulated(pooled, gkeys, buckets, accuracy)
     h = F.lit(1.0) + (F.col("_tot") - 1.0) * F.col("_p")
     lo = F.greatest(F.floor(h).cast("double"), F.lit(1.0))
     hi = F.greatest(F.least(F.ceil(h).cast("double"), F.col("_tot")), lo)
