@@ -21,6 +21,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,14 +38,14 @@ from weightwise.session import stage_table
 FIRST_RULE = 1 << 16
 BLOCK_IDS = 1 << 20
 #: A pair is replaced if it occurs so often; rounds end when one saves less than this part.
-LEAST_COUNT, LEAST_GAIN = 8, 0.02
+LEAST_COUNT, LEAST_GAIN = 8, 0.04
 END_OF_DOCUMENT = 0
 #: Parts of texts whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 #: How the vocabulary writes a space.
 _SPACE = "\u0120"
 _TRAILER = struct.Struct("<QQQ4s")
-_HASH_BITS = 18
+_HASH_BITS = 16
 
 
 class Encoder:
@@ -65,10 +66,12 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = {p for parts in split for p in parts[1:]} - self.known.keys()
+        find = self.known.get
+        split = [text.split(" ") for text in texts]
+        found = [list(map(find, parts[1:])) for parts in split]
+        new = {p for parts, ids in zip(split, found) if None in ids for p, i in zip(parts[1:], ids) if i is None}
         loose = {p for p in new if not p or p[0].isspace()}
         self._remember(list(new - loose))
         if loose:  # white space after a space: only other spaces part such texts
@@ -76,7 +79,7 @@ class Encoder:
             new = list({p for parts in split for p in parts[1:]} - self.known.keys())
             self.known.update(zip(new, self._ids([" " + p for p in new])))
         heads = self._ids([parts[0] for parts in split])
-        return [head + b"".join(map(self.known.__getitem__, parts[1:])) for head, parts in zip(heads, split)]
+        return [head + b"".join(map(find, parts[1:]) if None in ids else ids) for head, parts, ids in zip(heads, split, found)]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -90,6 +93,12 @@ class Encoder:
             self.known.update(zip(some, [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks that a Python process runs, with what it remembers."""
+    return Encoder(tokenizer_json)
+
+
 def repair(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent pairs by rules: the rules (left, right) and the remaining sequence.
 
@@ -270,7 +279,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, order: Sequence[Colu
     rows = rows.repartitionByRange(*names).sortWithinPartitions(*names, "text").select("key", "text")
 
     def write(batches):
-        writer, address, encoder, end = None, "", Encoder(shared.value), np.array([end_id], "<u4").tobytes()
+        writer, address, encoder, end = None, "", shared_encoder(shared.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at:at + 1000]
