@@ -6,8 +6,9 @@ softmax layer reads the language from the average of all embeddings.  Both are
 trained by stochastic gradient descent on a bounded sample of labelled texts.
 As the layer is linear, a trained model needs only one score per hash and
 language.  A part of the sample that training does not see sets the softmax's
-temperature, so that scores can be read as the chance of being right; a text
-whose score is below one half is rejected.
+temperature, so that scores can be read as the chance of being right.  Texts
+with a low score are rejected; those that mix two languages score about one half
+and stay.
 """
 
 from __future__ import annotations
@@ -120,7 +121,8 @@ def fit_language_model(labelled: DataFrame, text: str = "text", language: str =
         .where("text IS NOT NULL AND lang IS NOT NULL")
     counts = rows.groupBy("lang").count()
     chance = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = rows.join(counts, "lang").where(chance * F.col("count") < per_language).select("key", "lang", "text")
+    # The model holds a column per language, so a count per language fits anywhere too; texts stay in place.
+    drawn = rows.join(F.broadcast(counts), "lang").where(chance * F.col("count") < per_language).select("key", "lang", "text")
 
     def features(batches):
         for batch in batches:
@@ -152,7 +154,7 @@ def predicted_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_i
     return docs.select(key, text).mapInPandas(predict, docs.select(key).schema.add("lang_pred", "string").add("score", "double"))
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.5) -> DataFrame:
+def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.4) -> DataFrame:
     """The documents whose language the model tells with a score of at least ``least``, with all their columns."""
     import pyarrow as pa
 
