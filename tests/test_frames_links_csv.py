@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from weightwise.operators.estimate import category_totals, two_level_mean
 from weightwise.operators.frames import (balanced_panel, case_columns, drop_empty_columns,
-                                         filter_finite, panel_wave, trim_range, union_by_name)
-from weightwise.operators.link import (join_complete_dimension, join_lookup, join_suffix_collisions,
-                                       join_zero_filled)
+                                         in_range, panel_wave, union_by_name)
+from weightwise.operators.link import join_lookup
 from weightwise.operators.tabulate import pivot_crosstab, row_percentages, weighted_incidence
 from weightwise.session import work_root
 from weightwise.sources.lookups import INFLATION_TO_2022, inflation_factors
@@ -39,22 +38,12 @@ def test_empty_columns_and_waves(spark):
     assert [r.id for r in balanced_panel(df, ["w1", "w2"]).collect()] == [3]
 
 
-def test_ranges_and_finite(spark):
+def test_ranges(spark):
     df = spark.createDataFrame([(0.0,), (1.999,), (2.0,), (None,), (float("inf"),), (float("nan"),)], "x double")
-    assert trim_range(df, "x", 0, 2).count() == 2
-    assert filter_finite(df, "x").count() == 3
-
-
-def test_joins(spark):
-    left = spark.createDataFrame([(1, 2018, 3.0), (2, 2019, 4.0)], "caseid long, year int, v double")
-    right = spark.createDataFrame([(1, 2018, 7)], "caseid long, year int, sex int")
-    j = join_suffix_collisions(left, right, ["caseid"], how="left")
-    assert set(j.columns) == {"caseid", "year_x", "v", "year_y", "sex"}
-    totals = spark.createDataFrame([(1, 5.0)], "caseid long, t double")
-    z = {r.caseid: r.t for r in join_zero_filled(left, totals, ["caseid"], ["t"]).collect()}
-    assert z == {1: 5.0, 2: 0.0}
-    dim = spark.createDataFrame([(1,), (2,), (3,)], "caseid long")
-    assert join_complete_dimension(dim, totals, ["caseid"]).count() == 3
+    assert df.where(in_range("x", 0, 2)).count() == 2
+
+
+def test_lookup(spark):
     facts = spark.createDataFrame([(2010, 100.0), (2009, 50.0)], "year int, ftotval double")
     looked = join_lookup(facts, inflation_factors(spark), ["year"], rows_bound=len(INFLATION_TO_2022))
     assert {r.year: r.factor for r in looked.collect()} == {2010: 1.402, 2009: None}

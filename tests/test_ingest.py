@@ -53,5 +53,5 @@ def test_quantiles_do_not_depend_on_partitioning(spark):
     results = []
     for layout in (df.coalesce(1), df.repartition(13), df.repartition(7, "x")):
         results.append({(r.g, r.prob): r.quantile for r in
-                        weighted_quantiles(layout, "x", "w", probs, ["g"], buckets=8, small_rows=0).collect()})
+                        weighted_quantiles(layout, "x", "w", probs, ["g"], buckets=8).collect()})
     assert results[0] == results[1] == results[2]

@@ -39,7 +39,7 @@ def test_weighted_mean_null_rules(spark):
 def test_weighted_quantile_inverse_cdf(spark, buckets):
     df = spark.createDataFrame(X, "x double, w double")
     got = {r.prob: r.quantile for r in
-           weighted_quantiles(df, "x", "w", (0.25, 0.5, 0.75), buckets=buckets, small_rows=0).collect()}
+           weighted_quantiles(df, "x", "w", (0.25, 0.5, 0.75), buckets=buckets).collect()}
     assert got == {0.25: 20.0, 0.5: 30.0, 0.75: 40.0}
 
 
@@ -47,7 +47,7 @@ def test_weighted_quantile_interpolated(spark):
     df = spark.createDataFrame(X, "x double, w double")
     got = {r.prob: r.quantile for r in
            weighted_quantiles(df, "x", "w", (0.25, 0.5, 0.75), method="interpolated",
-                              buckets=2, small_rows=0).collect()}
+                              buckets=2).collect()}
     assert got[0.25] == pytest.approx(27.5)
     assert got[0.5] == pytest.approx(35.0)
     assert got[0.75] == pytest.approx(40.0)
@@ -64,8 +64,8 @@ def test_weighted_quantile_ignores_bad_weights_and_is_scale_free(spark):
     rows = [(float(i % 37), float(1 + i % 5)) for i in range(500)]
     df = spark.createDataFrame(rows + [(1000.0, None), (2000.0, 0.0), (3000.0, -2.0)], "x double, w double")
     scaled = df.withColumn("w", F.col("w") * 7.5)
-    a = {r.prob: r.quantile for r in weighted_quantiles(df, "x", "w", (0.1, 0.5, 0.9, 1.0), buckets=8, small_rows=0).collect()}
-    b = {r.prob: r.quantile for r in weighted_quantiles(scaled, "x", "w", (0.1, 0.5, 0.9, 1.0), buckets=3, small_rows=0).collect()}
+    a = {r.prob: r.quantile for r in weighted_quantiles(df, "x", "w", (0.1, 0.5, 0.9, 1.0), buckets=8).collect()}
+    b = {r.prob: r.quantile for r in weighted_quantiles(scaled, "x", "w", (0.1, 0.5, 0.9, 1.0), buckets=3).collect()}
     assert a == b
     # brute force over the pooled distinct values
     pooled = {}
@@ -84,7 +84,7 @@ def test_weighted_quantile_ignores_bad_weights_and_is_scale_free(spark):
 def test_grouped_quantiles_keep_null_group(spark):
     rows = [("a", 1.0, 1.0), ("a", 2.0, 1.0), ("a", 3.0, 1.0), (None, 7.0, 1.0), (None, 9.0, 3.0)]
     df = spark.createDataFrame(rows, "g string, x double, w double")
-    got = {r.g: r.quantile for r in weighted_quantiles(df, "x", "w", (0.5,), ["g"], buckets=4, small_rows=0).collect()}
+    got = {r.g: r.quantile for r in weighted_quantiles(df, "x", "w", (0.5,), ["g"], buckets=4).collect()}
     assert got == {"a": 2.0, None: 9.0}
 
 
@@ -130,7 +130,7 @@ def test_pearson_correlation(spark):
 
 def test_percent_rank_ties_and_nulls(spark):
     df = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 20.0), (4, 40.0), (5, None)], "id int, v double")
-    got = {r.id: r.pct_rank for r in percent_rank(df, "v", buckets=2, small_rows=0).collect()}
+    got = {r.id: r.pct_rank for r in percent_rank(df, "v", buckets=2).collect()}
     assert got[1] == 0.0 and got[4] == 1.0 and got[5] is None
     assert got[2] == pytest.approx(1 / 3) and got[3] == pytest.approx(1 / 3)
 
@@ -138,7 +138,7 @@ def test_percent_rank_ties_and_nulls(spark):
 def test_percent_rank_matches_brute_force(spark):
     vals = [float((i * 7919) % 101) for i in range(1000)] + [None] * 5
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id int, v double")
-    got = {r.id: r.pct_rank for r in percent_rank(df, "v", buckets=16, small_rows=0).collect()}
+    got = {r.id: r.pct_rank for r in percent_rank(df, "v", buckets=16).collect()}
     present = [v for v in vals if v is not None]
     n = len(present)
     for i, v in enumerate(vals):
@@ -195,10 +195,10 @@ def test_bucketed_and_single_bucket_paths_agree_on_skewed_groups(spark):
     df = spark.createDataFrame(rows, "g string, x double, w double")
     probs = (0.01, 0.25, 0.5, 0.75, 0.99)
     a = {(r.g, r.prob): r.quantile for r in
-         weighted_quantiles(df, "x", "w", probs, ["g"], buckets=32, small_rows=0).collect()}
+         weighted_quantiles(df, "x", "w", probs, ["g"], buckets=32).collect()}
     b = {(r.g, r.prob): r.quantile for r in weighted_quantiles(df, "x", "w", probs, ["g"]).collect()}
     assert a == b and len(a) == 15
-    ra = {r.x: r.pct_rank for r in percent_rank(df, "x", buckets=16, small_rows=0).collect()}
+    ra = {r.x: r.pct_rank for r in percent_rank(df, "x", buckets=16).collect()}
     rb = {r.x: r.pct_rank for r in percent_rank(df, "x").collect()}
     assert ra == rb
 

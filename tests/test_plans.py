@@ -42,8 +42,8 @@ def _window_specs(plan):
 def test_quantile_and_rank_windows_are_partitioned(spark):
     rows = [(i % 3, float(i % 97), 1.0) for i in range(2000)]
     df = spark.createDataFrame(rows, "g int, x double, w double")
-    for out in (weighted_quantiles(df, "x", "w", (0.5,), ["g"], buckets=8, small_rows=0),
-                percent_rank(df, "x", buckets=8, small_rows=0)):
+    for out in (weighted_quantiles(df, "x", "w", (0.5,), ["g"], buckets=8),
+                percent_rank(df, "x", buckets=8)):
         plan = executed_plan(out)
         specs = _window_specs(plan)
         assert specs, plan

@@ -26,6 +26,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weightwise.session import stage_table
+
 GROUP = "_grp"
 
 
@@ -73,11 +75,15 @@ def lower_bound(x: Column, splits: Column, max_size: int) -> Column:
 
 def assign_buckets(distinct: DataFrame, keys: Sequence[str], value: str, buckets: int,
                    accuracy: int, out: str = "_b") -> DataFrame:
-    """Add the range-bucket number of ``value`` within its group to ``distinct`` rows."""
+    """Add the range-bucket number of ``value`` within its group to ``distinct`` rows.
+
+    The split points are written, so that adaptive execution can split a large
+    group's rows in the join with them.
+    """
     if buckets <= 1:
         return distinct.withColumn(out, F.lit(0))
     fracs = [i / buckets for i in range(1, buckets)]
     splits = distinct.groupBy(*keys).agg(
         F.percentile_approx(value, fracs, accuracy).alias("_splits"))
-    joined = null_safe_join(distinct, splits, keys)
+    joined = null_safe_join(distinct, stage_table(splits, "splits"), keys)
     return joined.withColumn(out, lower_bound(F.col(value), F.col("_splits"), buckets - 1)).drop("_splits")

@@ -1,32 +1,14 @@
-"""Column and row housekeeping: selecting, renaming, filtering, pruning, stacking.
-
-Most of these are one Spark call; they exist so that the survey conventions
-(ranges closed on one side, three-valued filters, case-insensitive quarter
-files, dropping columns that are empty) are stated once.
-"""
+"""Survey conventions for columns and rows: half-open ranges, case-insensitive stacking, empty columns."""
 
 from __future__ import annotations
 
 from functools import reduce
-from typing import Iterable, Mapping, Sequence
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weightwise.functions.scalars import ColumnOrName, col, is_finite
-
-
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)
-
-
-def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.drop(*names)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename ``old -> new``, e.g. a year-specific variable to a common name."""
-    return df.withColumnsRenamed(dict(mapping))
+from weightwise.functions.scalars import ColumnOrName, col
 
 
 def case_columns(df: DataFrame, upper: bool = False) -> DataFrame:
@@ -37,35 +19,12 @@ def case_columns(df: DataFrame, upper: bool = False) -> DataFrame:
     return df.toDF(*new)
 
 
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep rows where the predicate is true (unknown is dropped)."""
-    return df.where(predicate)
-
-
-def filter_code_set(df: DataFrame, column: str, codes: Iterable) -> DataFrame:
-    return df.where(F.col(column).isin(list(codes)))
-
-
 def in_range(x: ColumnOrName, lo: float, hi: float) -> Column:
     """``lo <= x < hi`` (``between`` would include ``hi``)."""
     x = col(x)
     return (x >= F.lit(lo)) & (x < F.lit(hi))
 
 
-def trim_range(df: DataFrame, column: str, lo: float, hi: float) -> DataFrame:
-    return df.where(in_range(column, lo, hi))
-
-
-def filter_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows missing any of the columns (a weight, key or group)."""
-    return df.dropna(how="any", subset=list(columns))
-
-
-def filter_finite(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows whose value is missing, NaN or infinite."""
-    return df.where(is_finite(F.col(column)))
-
-
 def non_null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, int]:
     """Non-null count of every column, from one aggregation (one row to the driver)."""
     columns = list(columns or df.columns)

@@ -1,9 +1,4 @@
-"""Linking record levels: units to ledgers, persons to episodes, facts to lookups.
-
-Every link is a single equi-join; Catalyst and adaptive execution choose the
-physical join.  A side is broadcast only when its size is known to be small:
-either a stated row bound or a count taken before the join.
-"""
+"""Linking facts to small lookups, broadcast only when their size is known to be small."""
 
 from __future__ import annotations
 
@@ -15,18 +10,6 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
-def join_attributes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Attach household or person attributes; unmatched rows keep nulls."""
-    return left.join(right, list(on), "left")
-
-
-def join_matched_children(parents: DataFrame, children: DataFrame, on: Sequence[str],
-                          required: Sequence[str] = ()) -> DataFrame:
-    """One-to-many join keeping only parents that have children and the ``required`` columns."""
-    joined = parents.join(children, list(on), "inner")
-    return joined.dropna(how="any", subset=list(required)) if required else joined
-
-
 def join_lookup(fact: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left",
                 rows_bound: int | None = None,
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -38,28 +21,3 @@ def join_lookup(fact: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     n = rows_bound if rows_bound is not None else lookup.count()
     side = F.broadcast(lookup) if n <= max_broadcast_rows else lookup
     return fact.join(side, list(on), how)
-
-
-def join_complete_dimension(dimension: DataFrame, result: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Every member of a dimension, with or without an estimate."""
-    return dimension.join(result, list(on), "left")
-
-
-def join_full_outer(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep keys found on either side (keys are coalesced by the join)."""
-    return left.join(right, list(on), "full")
-
-
-def join_zero_filled(units: DataFrame, totals: DataFrame, on: Sequence[str],
-                     measures: Sequence[str]) -> DataFrame:
-    """Attach totals to every unit; units without totals count as zero."""
-    return units.join(totals, list(on), "left").fillna(0.0, subset=list(measures))
-
-
-def join_suffix_collisions(left: DataFrame, right: DataFrame, on: Sequence[str],
-                           how: str = "inner", suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Join keeping both copies of shared non-key columns, renamed with suffixes."""
-    shared = (set(left.columns) & set(right.columns)) - set(on)
-    lmap = {c: c + suffixes[0] for c in shared}
-    rmap = {c: c + suffixes[1] for c in shared}
-    return left.withColumnsRenamed(lmap).join(right.withColumnsRenamed(rmap), list(on), how)

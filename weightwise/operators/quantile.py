@@ -25,9 +25,6 @@ from weightwise.session import stage_table
 
 DEFAULT_BUCKETS = 256
 DEFAULT_ACCURACY = 2000
-# Pooled tables up to this many rows are accumulated without range buckets:
-# one group then holds at most this many rows in a window task.
-SINGLE_BUCKET_ROWS = 2_000_000
 
 
 def _weighted_distinct(df: DataFrame, value: str, weight: str | None, keys: list[str]) -> DataFrame:
@@ -40,74 +37,47 @@ def _weighted_distinct(df: DataFrame, value: str, weight: str | None, keys: list
 
 
 def _pooled(df: DataFrame, value: str, weight: str | None, keys: list[str], buckets: int,
-            stage: bool, small_rows: int, input_rows: int | None) -> tuple[DataFrame, int]:
-    """Pooled distinct values and the bucket count to use.
+            accuracy: int, stage: bool) -> tuple[DataFrame, DataFrame]:
+    """Pooled distinct values ``(keys, _x, _w)`` with their range bucket ``_b``, and the
+    bucket table: offset ``_off`` (weight of earlier buckets), end ``_end`` and group
+    total ``_tot``.
 
-    With ``stage`` the pooled values are written once to the shared work
-    folder, so the input is computed once however it was derived.  A written
-    table of at most ``small_rows`` rows (or an input the caller knows to have
-    at most that many, ``input_rows``) gets one bucket per group.
+    With ``stage`` the pooled values are written once to the shared work folder,
+    as split points, bucket totals and the final look-up all read them.
     """
     d = _weighted_distinct(df, value, weight, keys)
     if stage:
         d = stage_table(d, "quantile_values")
-        if d.count() <= small_rows:
-            buckets = 1
-    elif input_rows is not None and input_rows <= small_rows:
-        buckets = 1
-    return d, buckets
-
-
-def _single_bucket_quantiles(d: DataFrame, keys: list[str], probs: Sequence[float],
-                             out: str) -> DataFrame:
-    """Inverse weighted CDF over pooled values when each group fits one window task.
-
-    The group total is the last running sum itself, so a probability of 1
-    always reaches the largest value whatever the order of floating additions.
-    """
-    running = (Window.partitionBy(*keys).orderBy("_x")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = (d.withColumn("_run", F.sum("_w").over(running))
-         .withColumn("_tot", F.max("_run").over(Window.partitionBy(*keys)))
-         .withColumn("_p", F.explode(F.array(*[F.lit(float(p)) for p in probs]))))
-    return (d.where(F.col("_run") >= F.col("_p") * F.col("_tot"))
-            .groupBy(*keys, "_p").agg(F.min("_x").alias(out)))
-
-
-def _cumulated(d: DataFrame, keys: list[str], buckets: int,
-               accuracy: int) -> tuple[DataFrame, DataFrame]:
-    """From pooled values ``(keys, _x, _w)``: the values with running weight ``_run``
-    inside their range bucket, and the bucket table with offset ``_off`` (weight
-    of earlier buckets), end ``_end`` and group total ``_tot``.  The cumulative
-    weight of a value is ``_off + _run``.
-
-    The pooled values feed several branches (split points, buckets, running
-    sums), which is why ``_pooled`` writes them once.
-    """
     d = assign_buckets(d, keys, "_x", buckets, accuracy)
-    within = (Window.partitionBy(*keys, "_b").orderBy("_x")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_run", F.sum("_w").over(within))
-    bt = d.groupBy(*keys, "_b").agg(F.max("_run").alias("_btot"))
     before = (Window.partitionBy(*keys).orderBy("_b")
               .rowsBetween(Window.unboundedPreceding, -1))
-    bt = (bt.withColumn("_off", F.coalesce(F.sum("_btot").over(before), F.lit(0.0)))
+    bt = (d.groupBy(*keys, "_b").agg(F.sum("_w").alias("_btot"))
+          .withColumn("_off", F.coalesce(F.sum("_btot").over(before), F.lit(0.0)))
           .withColumn("_end", F.col("_off") + F.col("_btot"))
           .withColumn("_tot", F.max("_end").over(Window.partitionBy(*keys))))
     return d, bt
 
 
-def _crossing(bt: DataFrame, keys: list[str], target: F.Column) -> DataFrame:
-    """The bucket where the cumulative weight first reaches ``target``.
+def _values_at(d: DataFrame, bt: DataFrame, keys: list[str], target: F.Column,
+               names: list[str], out: str) -> DataFrame:
+    """The smallest value whose cumulative weight reaches ``target``, per row of ``bt``'s ``names``.
 
-    Bucket ends increase strictly, and a bucket's offset is exactly the previous
-    bucket's end, so exactly one bucket has ``_off < t <= _end`` (the first
-    bucket also takes ``t = 0``).
+    Exactly one bucket of a group has ``_off < target <= _end`` (the first also
+    takes 0); only the values of such buckets are sorted and accumulated.  If
+    rounding leaves none of them at the target, the bucket's largest value is it.
     """
     t = bt.withColumn("_t", target)
-    return (t.where((F.col("_end") >= F.col("_t"))
-                    & ((F.col("_off") < F.col("_t")) | (F.col("_off") == 0)))
-            .drop("_btot", "_end", "_tot"))
+    crossing = t.where((F.col("_end") >= F.col("_t"))
+                       & ((F.col("_off") < F.col("_t")) | (F.col("_off") == 0)))
+    wanted = crossing.select(*keys, "_b", "_off").distinct()
+    inside = Window.partitionBy(*keys, "_b")
+    running = inside.orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (null_safe_join(d, wanted, keys, extra=["_b"])
+            .withColumn("_run", F.col("_off") + F.sum("_w").over(running))
+            .withColumn("_last", F.max("_x").over(inside)).drop("_off"))
+    return (null_safe_join(rows, crossing.select(*keys, "_b", "_t", *names), keys, extra=["_b"])
+            .where((F.col("_run") >= F.col("_t")) | (F.col("_x") == F.col("_last")))
+            .groupBy(*keys, "_t", *names).agg(F.min("_x").alias(out)))
 
 
 def weighted_quantiles(df: DataFrame, value: str, weight: str | None = None,
@@ -115,9 +85,7 @@ def weighted_quantiles(df: DataFrame, value: str, weight: str | None = None,
                        prob_col: str = "prob", out: str = "quantile",
                        method: str = "inverse_cdf",
                        buckets: int = DEFAULT_BUCKETS,
-                       accuracy: int = DEFAULT_ACCURACY, stage: bool = True,
-                       small_rows: int = SINGLE_BUCKET_ROWS,
-                       input_rows: int | None = None) -> DataFrame:
+                       accuracy: int = DEFAULT_ACCURACY, stage: bool = True) -> DataFrame:
     """One row per (group, probability) with the weighted quantile of ``value``.
 
     Groups without any usable row produce no row; join the result to the groups
@@ -126,21 +94,14 @@ def weighted_quantiles(df: DataFrame, value: str, weight: str | None = None,
     """
     if method == "interpolated":
         return _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out,
-                                       buckets, accuracy, stage, small_rows)
+                                       buckets, accuracy, stage)
     if method != "inverse_cdf":
         raise ValueError(f"unknown method {method!r}")
     df, gkeys = with_group_key(df, keys)
-    pooled, buckets = _pooled(df, value, weight, gkeys, buckets, stage, small_rows, input_rows)
-    if buckets <= 1:
-        result = _single_bucket_quantiles(pooled, gkeys, probs, out).withColumnRenamed("_p", prob_col)
-        return result.drop(GROUP) if not keys else result
-    d, bt = _cumulated(pooled, gkeys, buckets, accuracy)
+    d, bt = _pooled(df, value, weight, gkeys, buckets, accuracy, stage)
     bt = bt.withColumn("_p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-    crossing = _crossing(bt, gkeys, F.col("_p") * F.col("_tot"))
-    rows = null_safe_join(d, crossing, gkeys, extra=["_b"])
-    result = (rows.where(F.col("_off") + F.col("_run") >= F.col("_t"))
-              .groupBy(*gkeys, "_p").agg(F.min("_x").alias(out))
-              .withColumnRenamed("_p", prob_col))
+    result = (_values_at(d, bt, gkeys, F.col("_p") * F.col("_tot"), ["_p"], out)
+              .drop("_t").withColumnRenamed("_p", prob_col))
     return result.drop(GROUP) if not keys else result
 
 
@@ -151,7 +112,7 @@ def weighted_median(df: DataFrame, value: str, weight: str | None = None,
 
 
 def _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out, buckets, accuracy,
-                            stage=True, small_rows=SINGLE_BUCKET_ROWS):
+                            stage):
     """Weights as frequencies; linear interpolation at position ``h = 1 + (W - 1) p``.
 
     Value ``k`` of the sorted expansion (1-based) is the smallest x whose
@@ -159,8 +120,7 @@ def _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out, bucke
     ``floor(h)`` and ``ceil(h)``.
     """
     df, gkeys = with_group_key(df, keys)
-    pooled, buckets = _pooled(df, value, weight, gkeys, buckets, stage, small_rows, None)
-    d, bt = _cumulated(pooled, gkeys, buckets, accuracy)
+    d, bt = _pooled(df, value, weight, gkeys, buckets, accuracy, stage)
     h = F.lit(1.0) + (F.col("_tot") - 1.0) * F.col("_p")
     lo = F.greatest(F.floor(h).cast("double"), F.lit(1.0))
     hi = F.greatest(F.least(F.ceil(h).cast("double"), F.col("_tot")), lo)
@@ -169,11 +129,8 @@ def _interpolated_quantiles(df, value, weight, probs, keys, prob_col, out, bucke
           .withColumn("_end_kind", F.explode(F.array(
               F.struct(F.lit("lo").alias("kind"), lo.alias("pos")),
               F.struct(F.lit("hi").alias("kind"), hi.alias("pos"))))))
-    crossing = _crossing(bt, gkeys, F.col("_end_kind.pos"))
-    rows = null_safe_join(d, crossing, gkeys, extra=["_b"])
-    picked = (rows.where(F.col("_off") + F.col("_run") >= F.col("_t"))
-              .groupBy(*gkeys, "_p", "_h", F.col("_end_kind.kind").alias("_kind"), "_t")
-              .agg(F.min("_x").alias("_v")))
+    bt = bt.withColumns({"_kind": F.col("_end_kind.kind"), "_pos": F.col("_end_kind.pos")})
+    picked = _values_at(d, bt, gkeys, F.col("_pos"), ["_p", "_h", "_kind"], "_v")
     res = picked.groupBy(*gkeys, "_p", "_h").agg(
         F.max(F.when(F.col("_kind") == "lo", F.col("_v"))).alias("_vlo"),
         F.max(F.when(F.col("_kind") == "lo", F.col("_t"))).alias("_tlo"),

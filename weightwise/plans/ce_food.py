@@ -96,8 +96,10 @@ def food_distribution(food: DataFrame) -> DataFrame:
                  F.col(m).cast("double").alias("x"), F.lit(with_mean).alias("with_mean"))
         for g, grp, m, with_mean in cells])).alias("c")).select("finlwt21", "c.*")
     keys = ["grouping", "grp", "measure"]
-    medians = (weighted_quantiles(long, "x", "finlwt21", (0.5,), keys, out="value")
-               .drop("prob").withColumn("statistic", F.lit("median")))
+    medians = weighted_quantiles(long, "x", "finlwt21", (0.5,), keys, out="value").drop("prob")
+    # A group without a usable value keeps its row, with a null median.
+    medians = (null_safe_join(long.select(*keys).distinct(), medians, keys, how="left")
+               .withColumn("statistic", F.lit("median")))
     means = (long.where(F.col("with_mean")).groupBy(*keys)
              .agg(weighted_mean_agg("x", "finlwt21", "skip").alias("value"))
              .withColumn("statistic", F.lit("mean")))
@@ -270,7 +272,9 @@ long AS (""" + "\n  UNION ALL ".join(
     f"SELECT '{g}' AS grouping, {grp}::VARCHAR AS grp, '{m}' AS measure, {m}::DOUBLE AS x, "
     f"finlwt21, {str(mean).upper()} AS with_mean FROM f" for g, grp, m, mean in _CELLS) + f"""),
 med AS ({sql.weighted_median('long', ['grouping', 'grp', 'measure'], 'x', 'finlwt21', 'value')})
-SELECT grouping, grp, measure, 'median' AS statistic, value FROM med
+SELECT c.*, 'median' AS statistic, med.value
+FROM (SELECT DISTINCT grouping, grp, measure FROM long) c
+LEFT JOIN med ON c.grouping = med.grouping AND c.grp IS NOT DISTINCT FROM med.grp AND c.measure = med.measure
 UNION ALL
 SELECT grouping, grp, measure, 'mean', sum(finlwt21 * x) FILTER (WHERE x IS NOT NULL)
        / sum(finlwt21) FILTER (WHERE x IS NOT NULL)

@@ -112,7 +112,7 @@ def giving_by_quintile(features: DataFrame, group: str = "inc_quint") -> DataFra
     stats = long.groupBy("_g", "measure").agg(
         F.avg("x").alias("avg"),
         weighted_mean_agg("x", "finlwt21", "weight").alias("wtd_avg"),
-        weighted_mean_agg("s", "finlwt21", "weight").alias("_wshare"),
+        weighted_mean_agg("s", "finlwt21", "propagate").alias("_wshare"),
         mean_agg("s").alias("_share"),
         F.count(F.lit(1)).alias("n"))
     medians = weighted_quantiles(long, "x", "finlwt21", (0.5,), ["_g", "measure"],
@@ -195,8 +195,7 @@ def giving_tests(features: DataFrame) -> DataFrame:
         F.explode(F.array(
             F.struct(F.lit("top_vs_middle").alias("test"), top.alias("sample")),
             F.struct(F.lit("metro").alias("test"), metro.alias("sample")))).alias("t"))
-    tagged = tagged.select("x", "t.test", "t.sample").where(is_finite(F.col("x")))
-    return welch_t_test(tagged, "x", F.col("sample"), ["test"])
+    return welch_t_test(tagged.select("x", "t.test", "t.sample"), "x", F.col("sample"), ["test"])
 
 
 def _income_bucket(features: DataFrame) -> DataFrame:
@@ -467,9 +466,8 @@ stats AS (
   SELECT g, measure, avg(x) AS avg,
     CASE WHEN count(*) = count(finlwt21)
          THEN sum(finlwt21 * x) / sum(finlwt21) END AS wtd_avg,
-    CASE WHEN count(*) = count(finlwt21)
-         THEN sum(finlwt21 * s) FILTER (WHERE s IS NOT NULL)
-              / sum(finlwt21) FILTER (WHERE s IS NOT NULL) END AS wshare,
+    CASE WHEN count(*) = count(finlwt21) AND count(*) = count(s)
+         THEN sum(finlwt21 * s) / sum(finlwt21) END AS wshare,
     avg(s) AS ushare, count(*) AS n
   FROM long GROUP BY g, measure),
 med AS ({sql.weighted_median('long', ['g', 'measure'], 'x', 'finlwt21', 'wtd_median')})

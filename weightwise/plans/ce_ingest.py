@@ -6,28 +6,29 @@ rejected.  Interview rows re-delivered as exact copies are written once;
 expenditure lines are all kept, since equal lines can be real.  Tables are
 written partitioned by delivery quarter.
 
-Restarts: after a write succeeds, its quarters are recorded in a small commit
-log next to the tables.  A rerun skips recorded quarters.  Spark writes task
-output to a temporary folder and publishes it only when the job commits, so a
-failed run leaves no partial quarter behind; a quarter folder that exists
-without a commit record is reported as an error instead of being written twice.
+Restarts: each run writes its quarters into a new folder of each table, and then
+records them with that folder in a small commit log.  Readers take only recorded
+folders, and a rerun skips recorded quarters; what a run left behind that failed
+before its record is never read, and its quarters are written again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from typing import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weightwise.operators.frames import case_columns, union_by_name
-from weightwise.session import unique_path
-from weightwise.sources.tables import read_table
+from weightwise.session import work_root
+from weightwise.sources.tables import column_names, read_table, schema_of, table_path
 
 QUARTER = "file_qtr"
 TABLES = ("ce_interviews", "ce_expenditures")
-LOG_SCHEMA = "table_name string, file_qtr string, rows_in bigint, rows_out bigint"
+LOG_SCHEMA = "table_name string, file_qtr string, rows_in bigint, rows_out bigint, batch string"
 
 
 def stack_deliveries(deliveries: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,20 +46,14 @@ def stack_deliveries(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     return union_by_name(frames)
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def committed_quarters(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The commit log: one row per (table, quarter) already written."""
-    log = f"{out_dir}/_commits"
-    if not _fs_exists(spark, log):
+    """The commit log: one row per (table, quarter) already written, with its batch."""
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{out_dir}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
-    cols = [c.split()[0] for c in LOG_SCHEMA.split(", ")]
-    return spark.read.parquet(log).select(*cols)
 
 
 def ingest_quarters(interviews: DataFrame, expenditures: DataFrame, out_dir: str) -> DataFrame:
@@ -70,44 +65,32 @@ def ingest_quarters(interviews: DataFrame, expenditures: DataFrame, out_dir: str
     delivery can bring the interview of an earlier line).
     """
     spark = interviews.sparkSession
-    interviews, expenditures = case_columns(interviews), case_columns(expenditures)
     done = {(r["table_name"], r[QUARTER]) for r in committed_quarters(spark, out_dir).collect()}
     batch = uuid.uuid4().hex[:12]
-    for name, df in (("ce_interviews", interviews), ("ce_expenditures", expenditures)):
+    for name, df in zip(TABLES, (case_columns(interviews), case_columns(expenditures))):
         delivered = df.groupBy(QUARTER).agg(F.count(F.lit(1)).alias("rows_in"))
-        quarters = [r[QUARTER] for r in delivered.select(QUARTER).collect()]
-        pending = sorted(q for q in quarters if (name, q) not in done)
+        pending = sorted(r[QUARTER] for r in delivered.collect() if (name, r[QUARTER]) not in done)
         if not pending:
             continue
-        for q in pending:
-            if _fs_exists(spark, f"{out_dir}/{name}/{QUARTER}={q}"):
-                raise RuntimeError(f"{name} quarter {q} is on disk without a commit record; "
-                                   "check it before ingesting again")
         part = df.where(F.col(QUARTER).isin(pending))
         if name == "ce_interviews":
             part = part.dropDuplicates()
-        part.write.mode("append").partitionBy(QUARTER).parquet(f"{out_dir}/{name}")
-        written = (spark.read.parquet(f"{out_dir}/{name}").where(F.col(QUARTER).isin(pending))
+        folder = f"{out_dir}/{name}/batch={batch}"
+        part.write.partitionBy(QUARTER).parquet(folder)
+        written = (spark.read.schema(df.schema).parquet(folder)
                    .groupBy(QUARTER).agg(F.count(F.lit(1)).alias("rows_out")))
-        summary = (delivered.where(F.col(QUARTER).isin(pending))
-                   .join(written, QUARTER, "left")
-                   .select(F.lit(name).alias("table_name"), QUARTER, "rows_in",
-                           F.coalesce("rows_out", F.lit(0)).cast("long").alias("rows_out")))
-        rows = summary.collect()
-        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(
-            f"{out_dir}/_commits/batch={batch}-{name}")
-    return _with_orphans(spark, out_dir, committed_quarters(spark, out_dir))
+        (delivered.join(written, QUARTER)
+         .select(F.lit(name).alias("table_name"), QUARTER, "rows_in", "rows_out", F.lit(batch).alias("batch"))
+         .coalesce(1).write.mode("append").parquet(f"{out_dir}/_commits"))
+    return _with_orphans(spark, out_dir, committed_quarters(spark, out_dir).drop("batch"))
 
 
 def _with_orphans(spark: SparkSession, out_dir: str, log: DataFrame) -> DataFrame:
     """Add, per written expenditure quarter, the lines whose unit has no written interview."""
-    if not _fs_exists(spark, f"{out_dir}/ce_expenditures"):
-        return log.withColumn("orphan_lines", F.lit(0).cast("long"))
-    lines = spark.read.parquet(f"{out_dir}/ce_expenditures").select("newid", QUARTER)
-    if _fs_exists(spark, f"{out_dir}/ce_interviews"):
-        units = spark.read.parquet(f"{out_dir}/ce_interviews").select("newid").distinct()
-        lines = lines.join(units, "newid", "left_anti")
-    orphans = (lines.groupBy(QUARTER).agg(F.count(F.lit(1)).alias("orphan_lines"))
+    units = read_ingested(spark, out_dir, "ce_interviews").select("newid").distinct()
+    lines = read_ingested(spark, out_dir, "ce_expenditures").select("newid", QUARTER)
+    orphans = (lines.join(units, "newid", "left_anti")
+               .groupBy(QUARTER).agg(F.count(F.lit(1)).alias("orphan_lines"))
                .withColumn("table_name", F.lit("ce_expenditures")))
     return (log.join(orphans, ["table_name", QUARTER], "left")
             .select("table_name", QUARTER, "rows_in", "rows_out",
@@ -116,11 +99,24 @@ def _with_orphans(spark: SparkSession, out_dir: str, log: DataFrame) -> DataFram
 
 def read_ingested(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """An ingested table, with quarters pruned by a filter on ``file_qtr``."""
-    return spark.read.parquet(f"{out_dir}/{name}")
+    batches = [r["batch"] for r in committed_quarters(spark, out_dir)
+               .where(F.col("table_name") == name).select("batch").distinct().collect()]
+    if not batches:
+        return spark.createDataFrame([], schema_of(name))
+    return (spark.read.schema(schema_of(name)).option("basePath", f"{out_dir}/{name}")
+            .parquet(*[f"{out_dir}/{name}/batch={b}" for b in batches]))
+
+
+def delivered_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A delivered table, whose columns must be the declared ones but for their case."""
+    found = {c.lower() for c in spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name)).columns}
+    if found != set(column_names(name)):
+        raise ValueError(f"{name} is delivered with other columns: {sorted(found ^ set(column_names(name)))}")
+    return read_table(spark, data_dir, name)
 
 
 def run_ce_quarter_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest both delivery tables into a new folder; return the per-quarter summary."""
-    out_dir = unique_path(spark, "ingest", "ce")
-    return ingest_quarters(read_table(spark, data_dir, "ce_interviews"),
-                           read_table(spark, data_dir, "ce_expenditures"), out_dir)
+    """Ingest both delivery tables of a folder; a later run for it takes up new quarters only."""
+    out_dir = f"{work_root(spark)}/ingest/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return ingest_quarters(delivered_table(spark, data_dir, "ce_interviews"),
+                           delivered_table(spark, data_dir, "ce_expenditures"), out_dir)

@@ -23,8 +23,12 @@ from weightwise.sources.tables import read_table
 
 
 def weighted_lines(interviews: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Ledger lines (repeats kept) with their unit's weight; no unit, weight or cost: dropped."""
-    units = consumer_units(interviews)
+    """Ledger lines (repeats kept) with their unit's weight; no unit, weight or cost: dropped.
+
+    The distinct units are written first: joined with a written table, a unit
+    with very many lines can be split over tasks by adaptive execution.
+    """
+    units = stage_table(consumer_units(interviews).select("newid", "finlwt21"), "units")
     lines = lines_with_units(ledger, units, ["finlwt21"])
     return lines.where(F.col("finlwt21").isNotNull() & F.col("cost").isNotNull())
 
@@ -45,23 +49,22 @@ def ledger_category_medians(interviews: DataFrame, ledger: DataFrame) -> DataFra
         F.sum("_w").alias("weight"),
         F.try_divide(F.sum(F.col("_w") * F.col("cost")), F.sum("_w")).alias("wtd_mean"))
     medians = weighted_quantiles(pooled, "cost", "_wpos", (0.5,), ["ucc"], out="wtd_median",
-                                 stage=False, input_rows=pooled.count()).drop("prob")
+                                 stage=False).drop("prob")
     return stats.join(medians, "ucc", "left").select("ucc", "lines", "weight", "wtd_mean", "wtd_median")
 
 
 def monthly_spending_estimates(interviews: DataFrame, ledger: DataFrame) -> DataFrame:
     """Weighted population spending per (reference year, month, category), with reporting units.
 
-    Lines count in the month they refer to.  Distinct units come from a first
-    aggregation by unit, so the count of units is exact without an expand-based
-    distinct aggregate.
+    Lines count in the month they refer to.  They are first aggregated by unit,
+    month and category, which shrinks units with very many lines before the join
+    with the weights and makes the count of units exact.
     """
-    lines = weighted_lines(interviews, ledger).where(F.col("ref_mo").isNotNull())
     keys = ["ref_yr", "ref_mo", "ucc"]
-    per_unit = lines.groupBy(*keys, "newid").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum("cost").alias("_cost"),
-        F.sum(F.col("finlwt21") * F.col("cost")).alias("_wcost"))
+    per_unit = (ledger.where(F.col("ref_mo").isNotNull() & F.col("cost").isNotNull()).groupBy("newid", *keys)
+                .agg(F.count(F.lit(1)).alias("_lines"), F.sum("cost").alias("_cost")))
+    units = consumer_units(interviews).where(F.col("finlwt21").isNotNull()).select("newid", "finlwt21")
+    per_unit = per_unit.join(units, "newid").withColumn("_wcost", F.col("finlwt21") * F.col("_cost"))
     return per_unit.groupBy(*keys).agg(
         F.sum("_lines").alias("lines"),
         F.count(F.lit(1)).alias("units"),

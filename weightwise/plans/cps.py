@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from weightwise.functions.bins import bin_right_closed
 from weightwise.functions.scalars import poverty_ratio, ratio, round_half_even
+from weightwise.operators._ranges import null_safe_join
 from weightwise.operators.estimate import weighted_mean_agg
 from weightwise.operators.frames import ordered_report
 from weightwise.operators.link import join_lookup
@@ -51,9 +52,10 @@ def childcare_burden_curve(cps: DataFrame, year: int = ANALYSIS_YEAR) -> DataFra
             .where((F.col("spmchxpns") > 0) & (F.col("nchlt5") > 0) & (F.col("ppl") > 0))
             .withColumn("share", ratio("spmchxpns", "ftotval"))
             .withColumn("ptile_grp", round_half_even(F.col("ppl_rank"), 2)))
-    med = percentile_curve(rows, "ppl_rank", "share", "asecwth", digits=2, out="_m")
+    rows = stage_table(rows.select("ppl_rank", "ptile_grp", "share", "asecwth"), "burden_curve")
+    med = percentile_curve(rows, "ppl_rank", "share", "asecwth", digits=2, out="_m", stage=False)
     counts = rows.groupBy("ptile_grp").agg(F.count(F.lit(1)).alias("n"))
-    out = counts.join(med, "ptile_grp", "left")
+    out = null_safe_join(counts, med, ["ptile_grp"], how="left")
     return out.select("ptile_grp", (F.lit(100.0) * round_half_even(F.col("_m"), 3)).alias("median_pct"),
                       "n")
 
