@@ -19,11 +19,10 @@ split points.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightwise.session import stage_table
@@ -53,26 +52,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return l.join(r, cond, how).select(F.col("_l.*"), *right_cols)
 
 
-def lower_bound(x: Column, splits: Column, max_size: int) -> Column:
-    """Number of elements of the sorted array ``splits`` strictly below ``x``.
-
-    A binary search written as a fold of ``ceil(log2(n)) + 1`` steps, so it stays
-    a JVM expression and costs O(log n) per row.
-    """
-    steps = max(1, math.ceil(math.log2(max_size + 1)) + 1)
-
-    def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi) / 2).cast("int")
-        go_right = F.element_at(splits, mid + 1) < x
-        return F.when(lo >= hi, acc).otherwise(
-            F.when(go_right, F.struct((mid + 1).alias("lo"), hi.alias("hi")))
-            .otherwise(F.struct(lo.alias("lo"), mid.alias("hi"))))
-
-    init = F.struct(F.lit(0).alias("lo"), F.size(splits).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
-
-
 def assign_buckets(distinct: DataFrame, keys: Sequence[str], value: str, buckets: int,
                    accuracy: int, out: str = "_b") -> DataFrame:
     """Add the range-bucket number of ``value`` within its group to ``distinct`` rows.
@@ -85,5 +64,10 @@ def assign_buckets(distinct: DataFrame, keys: Sequence[str], value: str, buckets
     fracs = [i / buckets for i in range(1, buckets)]
     splits = distinct.groupBy(*keys).agg(
         F.percentile_approx(value, fracs, accuracy).alias("_splits"))
-    joined = null_safe_join(distinct, stage_table(splits, "splits"), keys)
-    return joined.withColumn(out, lower_bound(F.col(value), F.col("_splits"), buckets - 1)).drop("_splits")
+    found = null_safe_join(distinct, stage_table(splits, "splits"), keys).withColumn(out, F.lit(0))
+    step = 1 << ((buckets - 1).bit_length() - 1)
+    while step:  # binary search for the number of split points below the value
+        below = F.get("_splits", F.col(out) + (step - 1)) < F.col(value)
+        found = found.withColumn(out, F.col(out) + F.when(below, step).otherwise(0))
+        step //= 2
+    return found.drop("_splits")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from weightwise.operators._ranges import GROUP, assign_buckets, null_safe_join, with_group_key
 from weightwise.session import stage_table
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 64
 DEFAULT_ACCURACY = 2000
 
 
