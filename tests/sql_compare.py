@@ -2,7 +2,7 @@
 
 import os
 
-SURVEY_TABLES = ["ce_interviews", "ce_expenditures", "time_use_records", "heritage_respondents",
+SURVEY_TABLES = ["ce_interviews", "ce_expenditures", "ce_reference_persons", "time_use_records", "heritage_respondents",
                  "ecpp_children", "psid_families", "cps_asec", "state_names"]
 
 

@@ -21,6 +21,7 @@ from weightwise.operators.estimate import category_totals, weighted_mean_agg
 from weightwise.operators.inference import pearson_correlation, welch_t_test
 from weightwise.operators.quantile import weighted_quantiles
 from weightwise.operators.rank import percent_rank
+from weightwise.operators.regression import clustered_regression
 from weightwise.operators.summary import weighted_summary
 from weightwise.plans import sql_parts as sql
 from weightwise.plans.ce_units import (QUINTILE_LABELS, RANK_QUINTILE_BREAKS, consumer_units)
@@ -177,6 +178,20 @@ def income_hours_correlation(food: DataFrame) -> DataFrame:
     return pearson_correlation(rows, "fincbtxm", "hours")
 
 
+def food_away_regression(food: DataFrame) -> DataFrame:
+    """Share of food bought away from home, by stay-at-home parent, family size and log income.
+
+    A weighted linear regression over the unit-months of two-adult families with
+    positive income, weight and food spending; a unit's months may be alike, which
+    the standard errors allow for.
+    """
+    all_food = F.col("groc_travel") + F.col("groc_home") + F.col("fah")
+    rows = _two_adult(food).where((F.col("fincbtxm") > 0) & (F.col("finlwt21") > 0) & (all_food > 0))
+    predictors = {"intercept": F.lit(1.0), "sahp": F.col("sahp").cast("int"), "fam_size": F.col("fam_size"),
+                  "log_income": F.log("fincbtxm")}
+    return clustered_regression(rows, F.col("fah") / all_food, predictors, "finlwt21", "newid")
+
+
 # Jobs over a folder of survey tables ------------------------------------------------
 
 def _food(spark: SparkSession, data_dir: str, stage: bool = True) -> DataFrame:
@@ -211,6 +226,10 @@ def run_income_hours_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return income_hours_correlation(_food(spark, data_dir, stage=False))
 
 
+def run_food_away_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return food_away_regression(_food(spark, data_dir, stage=False))
+
+
 def run_food_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All food reports from one written unit-month table."""
     food = run_food_features(spark, data_dir)

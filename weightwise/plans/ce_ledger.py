@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weightwise.functions.bins import bin_left_closed
+from weightwise.functions.bins import bin_left_closed, bin_open_ended
+from weightwise.operators._ranges import null_safe_join
 from weightwise.operators.estimate import weighted_mean_agg
 from weightwise.operators.quantile import weighted_quantiles
 from weightwise.operators.rank import percent_rank
@@ -92,6 +93,37 @@ def income_rank_quintiles(interviews: DataFrame) -> DataFrame:
         bin_left_closed(F.col("inc_rank"), RANK_QUINTILE_BREAKS, QUINTILE_LABELS).alias("supplied_quint"))
 
 
+def calendar_year_spending(interviews: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Mean yearly spending per unit by calendar year, income quintile and category.
+
+    An interview covers the three months before it, so a unit counts in a year's
+    population with the twelfth parts it covers.  Only years whose twelve months are
+    all covered are reported.  All lines of a year count, whatever their month; a
+    null cost counts as 0.  Lines are summed by unit before they meet the weights,
+    which shrinks units with very many lines.
+    """
+    units = (consumer_units(interviews).where(F.col("finlwt21").isNotNull())
+             .select("newid", "finlwt21", "qintrvyr", "qintrvmo",
+                     bin_open_ended("inc_rank", [0.2, 0.4, 0.6, 0.8], QUINTILE_LABELS).alias("inc_quint")))
+    interview = F.col("qintrvyr") * 12 + F.col("qintrvmo") - 1
+    months = (units.select("finlwt21", "inc_quint", F.explode(F.sequence(interview - 3, interview - 1)).alias("_month"))
+              .groupBy("inc_quint", "_month").agg(F.sum("finlwt21").alias("_w"))
+              .withColumn("year", F.floor(F.col("_month") / 12).cast("int")))
+    months = stage_table(months, "covered_months")
+    whole = (months.groupBy("year").agg(F.count_distinct("_month").alias("_months"))
+             .where(F.col("_months") == 12).select("year"))
+    population = months.groupBy("year", "inc_quint").agg((F.sum("_w") / 12).alias("population"))
+
+    per_unit = (ledger.groupBy("newid", F.col("ref_yr").alias("year"), "ucc")
+                .agg(F.sum(F.coalesce("cost", F.lit(0.0))).alias("_cost")).join(whole, "year"))
+    spending = (per_unit.join(units.select("newid", "finlwt21", "inc_quint"), "newid")
+                .groupBy("year", "inc_quint", "ucc").agg(F.sum(F.col("finlwt21") * F.col("_cost")).alias("spending")))
+    return (null_safe_join(spending, population, ["year", "inc_quint"], how="left")
+            .withColumn("population", F.coalesce("population", F.lit(0.0)))
+            .select("year", "inc_quint", "ucc", "population", "spending",
+                    F.try_divide("spending", "population").alias("mean_spending")))
+
+
 # Jobs over a folder of survey tables ------------------------------------------------
 
 def run_ledger_category_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +144,11 @@ def run_income_rank_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return income_rank_quintiles(read_table(spark, data_dir, "ce_interviews"))
 
 
+def run_calendar_year_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar_year_spending(read_table(spark, data_dir, "ce_interviews"),
+                                  read_table(spark, data_dir, "ce_expenditures"))
+
+
 # Reference SQL (DuckDB, over the raw tables) ----------------------------------------
 
 _WEIGHTED_LINES_SQL = """lines AS (
@@ -140,6 +177,20 @@ q AS (SELECT range AS q FROM range(1, 100))
 SELECT q.q::INTEGER AS q, min(c.x) AS value FROM q JOIN c ON c.cw >= (q.q / 100e0) * c.tw
 GROUP BY q.q"""
 
+CALENDAR_YEAR_SPENDING_SQL = """WITH u AS (
+  SELECT DISTINCT newid, finlwt21 AS w, qintrvyr * 12 + qintrvmo - 1 AS im,
+    CASE WHEN inc_rank < 0.2e0 THEN 'q1' WHEN inc_rank < 0.4e0 THEN 'q2' WHEN inc_rank < 0.6e0 THEN 'q3'
+         WHEN inc_rank < 0.8e0 THEN 'q4' WHEN inc_rank IS NOT NULL THEN 'q5' END AS inc_quint
+  FROM ce_interviews WHERE finlwt21 IS NOT NULL),
+m AS (SELECT inc_quint, w, im - k AS mo, (im - k) // 12 AS year FROM u, (VALUES (1), (2), (3)) t(k)),
+y AS (SELECT year FROM m GROUP BY year HAVING count(DISTINCT mo) = 12),
+p AS (SELECT year, inc_quint, sum(w) / 12 AS population FROM m GROUP BY ALL),
+s AS (SELECT e.ref_yr AS year, u.inc_quint, e.ucc, sum(u.w * coalesce(e.cost, 0)) AS spending
+      FROM ce_expenditures e JOIN u USING (newid) WHERE e.ref_yr IN (SELECT year FROM y) GROUP BY ALL)
+SELECT s.year, s.inc_quint, s.ucc, coalesce(p.population, 0) AS population, s.spending,
+       s.spending / nullif(p.population, 0) AS mean_spending
+FROM s LEFT JOIN p ON s.year = p.year AND s.inc_quint IS NOT DISTINCT FROM p.inc_quint"""
+
 _RANK_QUINTILE = sql.bins("{x}", RANK_QUINTILE_BREAKS, QUINTILE_LABELS)
 
 INCOME_RANK_QUINTILES_SQL = f"""WITH u AS (SELECT DISTINCT newid, fincbtxm, inc_rank FROM ce_interviews),

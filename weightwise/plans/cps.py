@@ -16,6 +16,7 @@ from weightwise.functions.scalars import poverty_ratio, ratio, round_half_even
 from weightwise.operators._ranges import null_safe_join
 from weightwise.operators.estimate import weighted_mean_agg
 from weightwise.operators.frames import ordered_report
+from weightwise.operators.inequality import weighted_spread
 from weightwise.operators.link import join_lookup
 from weightwise.operators.quantile import weighted_quantiles
 from weightwise.operators.rank import percent_rank, percentile_curve
@@ -118,6 +119,22 @@ def childcare_burden_by_year(cps: DataFrame) -> DataFrame:
                       "real_cost_mean")
 
 
+def income_inequality(cps: DataFrame) -> DataFrame:
+    """Spread of family income by year, in 2022 dollars.
+
+    One record per family (its first person) with a positive weight; negative
+    incomes count.  Per year: families, mean, 10th, 50th and 90th percentile, Gini
+    coefficient, and the percent of all income held by the poorest and the richest
+    fifth.  Years without an adjustment factor are left out.
+    """
+    families = cps.where((F.col("pernum") == 1) & (F.col("asecwth") > 0)).select("year", "ftotval", "asecwth")
+    families = join_lookup(families, inflation_factors(cps.sparkSession), ["year"], "inner",
+                           rows_bound=len(INFLATION_TO_2022))
+    families = families.withColumn("income", F.col("ftotval") * F.col("factor"))
+    return (weighted_spread(families, "income", "asecwth", ["year"], percentiles=(10, 50, 90), tail=20)
+            .withColumnsRenamed({"mean": "mean_income", "bottom": "bottom_fifth", "top": "top_fifth"}))
+
+
 # Jobs over a folder of survey tables ------------------------------------------------
 
 def run_poverty_ratio_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +161,10 @@ def run_cps_real_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return real_income(read_table(spark, data_dir, "cps_asec"))
 
 
+def run_income_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return income_inequality(read_table(spark, data_dir, "cps_asec"))
+
+
 # Reference SQL (DuckDB, over the raw tables) ----------------------------------------
 
 _RANKED_YEAR_SQL = f"""y AS (
@@ -163,6 +184,24 @@ CPS_REAL_INCOME_SQL = "WITH f(year, factor) AS (VALUES " + ", ".join(
 SELECT c.cpsidp, c.year, c.ftotval, f.factor, c.ftotval * f.factor AS real_income
 FROM cps_asec c LEFT JOIN f USING (year)"""
 
+INCOME_INEQUALITY_SQL = "WITH f(year, factor) AS (VALUES " + ", ".join(
+    f"({y}, {v!r}e0)" for y, v in INFLATION_TO_2022.items()) + """),
+x AS (SELECT c.year, c.ftotval * f.factor AS x, sum(c.asecwth) AS w, count(*) AS n
+      FROM cps_asec c JOIN f USING (year) WHERE c.pernum = 1 AND c.asecwth > 0 AND c.ftotval IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, sum(w) OVER (PARTITION BY year ORDER BY x) AS cw, sum(w * x) OVER (PARTITION BY year ORDER BY x) AS cs,
+             sum(w) OVER (PARTITION BY year) AS tw FROM x),
+s AS (SELECT year, sum(n)::BIGINT AS n, sum(w * x) AS total, any_value(tw) AS tw,
+        min(x) FILTER (WHERE cw >= 0.1e0 * tw) AS p10, min(x) FILTER (WHERE cw >= 0.5e0 * tw) AS p50,
+        min(x) FILTER (WHERE cw >= 0.9e0 * tw) AS p90, sum(w * (x * cw - cs)) AS apart,
+        sum(x * greatest(0, least(w, 0.2e0 * tw - (cw - w)))) AS bottom,
+        sum(x * greatest(0, least(w, cw - 0.8e0 * tw))) AS top
+      FROM c GROUP BY year)
+SELECT year, n, total / tw AS mean_income, p10, p50, p90,
+  CASE WHEN total > 0 THEN apart / (total * tw) END AS gini,
+  CASE WHEN total > 0 THEN 100e0 * bottom / total END AS bottom_fifth,
+  CASE WHEN total > 0 THEN 100e0 * top / total END AS top_fifth
+FROM s"""
+
 CHILDCARE_BURDEN_BY_YEAR_SQL = "WITH f(year, factor) AS (VALUES " + ", ".join(
     f"({y}, {v!r}e0)" for y, v in INFLATION_TO_2022.items()) + f"""),
 rows AS (SELECT c.year, c.asecwth, c.spmchxpns / c.ftotval AS share, c.spmchxpns * f.factor AS real_cost

@@ -20,6 +20,8 @@ SCHEMAS: dict[str, str] = {
     "ce_expenditures": (
         "newid bigint, ucc int, cost double, ref_yr int, ref_mo int, gift int, "
         "pubflag int, file_qtr string"),
+    # Consumer Expenditure interview survey: the unit's reference person.
+    "ce_reference_persons": "newid bigint, age_ref int",
     # Time-use diary: household (1), person (2) and activity (3) records mixed.
     "time_use_records": (
         "caseid bigint, rectype int, year int, hh_size int, hh_child int, pernum int, "
