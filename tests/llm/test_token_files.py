@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,11 +31,11 @@ def test_grammar_round_trip():
 
 def test_remembered_parts_give_the_library_s_ids(vocabulary):
     texts = ["", " ", "a", " a b", "a  b", "a \n b\n\n c ", "don't  'll stop ", "x  y 　z", "a <|endoftext|> b<|endoftext|>", "\tcode =  1;\n    more()",
-             "é ß 漢字 12 3a_b", "a\x1c b", "\n\n"]
+             "é ß 漢字 12 3a_b", "a\x1c b", "\n\n", None, "a\u0085 b \u0085c", "ends  "]
     plain, encoder = Tokenizer.from_str(vocabulary), Encoder(vocabulary)
     for _ in range(2):
-        for text, ids in zip(texts, encoder.encode(texts)):
-            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+        for text, ids in zip(texts, encoder.encode(pa.array(texts))):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
 def test_files_hold_every_document_in_order(spark, vocabulary, monkeypatch):

@@ -25,6 +25,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,10 @@ END_OF_DOCUMENT = 0
 REMEMBERED = 800_000
 #: How the vocabulary writes a space.
 _SPACE = "\u0120"
+#: A space that white space or the end of the text follows.
+_LOOSE_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
+#: Texts are encoded in portions of about so many bytes.
+PORTION_BYTES = 1 << 25
 _TRAILER = struct.Struct("<QQQ4s")
 _HASH_BITS = 16
 
@@ -65,27 +71,44 @@ class Encoder:
         self.opens[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        loose = pc.match_substring_regex(texts, _LOOSE_SPACE)
+        if not pc.any(loose).as_py():
+            return self._joined(pc.split_pattern(texts, " "))
+        parts = [re.split(r" (?=\S)", text) for text in texts.filter(loose).to_pylist()]
+        spaced = iter(self._joined(pa.array(parts, pa.list_(pa.string()))))
+        plain = iter(self._joined(pc.split_pattern(texts.filter(pc.invert(loose)), " ")))
+        return [next(spaced if x else plain) for x in loose.to_pylist()]
+
+    def _joined(self, parts: pa.ListArray) -> list[bytes]:
+        """The ids of texts that are given as their parts: each distinct part is looked up once."""
+        starts, coded = np.asarray(parts.offsets), parts.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        place, first = np.array(coded.indices), starts[:-1]
+        # No space precedes a text's first part, so it has ids of its own.
+        heads = self._ids([distinct[i] for i in place[first].tolist()])
+        place[first] = len(distinct) + np.arange(len(heads))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        find = self.known.get
-        split = [text.split(" ") for text in texts]
-        found = [list(map(find, parts[1:])) for parts in split]
-        new = {p for parts, ids in zip(split, found) if None in ids for p, i in zip(parts[1:], ids) if i is None}
-        loose = {p for p in new if not p or p[0].isspace()}
-        self._remember(list(new - loose))
-        if loose:  # white space after a space: only other spaces part such texts
-            split = [parts if loose.isdisjoint(parts[1:]) else re.split(r" (?=\S)", text) for text, parts in zip(texts, split)]
-            new = list({p for parts in split for p in parts[1:]} - self.known.keys())
-            self.known.update(zip(new, self._ids([" " + p for p in new])))
-        heads = self._ids([parts[0] for parts in split])
-        return [head + b"".join(map(find, parts[1:]) if None in ids else ids) for head, parts, ids in zip(heads, split, found)]
+        used = np.zeros(len(distinct) + len(heads), dtype=bool)
+        used[place] = True
+        self._remember([p for p, inside in zip(distinct, used.tolist()) if inside and p not in self.known])
+        ids = pa.array([*map(self.known.get, distinct), *heads], pa.large_binary()).take(pa.array(place))
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, "<i8")[starts].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _remember(self, parts: list[str]) -> None:
         """Encode many parts without spaces as one text; a token that begins with a space opens the next part."""
+        spaced = [p for p in parts if " " in p]
+        self.known.update(zip(spaced, self._ids([" " + p for p in spaced])))
+        if spaced:
+            parts = [p for p in parts if " " not in p]
         for at in range(0, len(parts), 1000):
             some = parts[at:at + 1000]
             ids = self._ids([" " + " ".join(some)])[0]
@@ -281,19 +304,20 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, order: Sequence[Colu
     def write(batches):
         writer, address, encoder, end = None, "", shared_encoder(shared.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
+            sizes = np.array(pc.fill_null(pc.binary_length(batch["text"]), 0), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION_BYTES)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
                 if writer is None:
                     address, stream = open_new(folder, ".rptf")
                     writer = TokenFileWriter(stream)
-                keys = [None if pd.isna(k) else int(k) for k in part["key"]]
-                for name, ids in zip(keys, encoder.encode([x or "" for x in part["text"]])):
+                for name, ids in zip(batch["key"][a:b].to_pylist(), encoder.encode(batch["text"][a:b])):
                     writer.add(name, ids + end)
         if writer is not None:
             writer.close()
-            yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "file": [address], "n_ids": [writer.ids]})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()),
+                                              "file": [address], "n_ids": [writer.ids]})
 
-    files = stage_table(rows.mapInPandas(write, "part int, file string, n_ids long"), "token-files")
+    files = stage_table(rows.mapInArrow(write, "part int, file string, n_ids long"), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("first_id", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
