@@ -19,6 +19,7 @@ from weightwise.llm.tables import WORD, corpus_table, running_total
 from weightwise.session import stage_table
 
 MOST_PASSES = 3
+SLICES = 64
 
 
 def cycled_schedule(sources: DataFrame) -> DataFrame:
@@ -90,8 +91,13 @@ def mix(docs: DataFrame, schedule=cycled_schedule, key: str = "doc_id", text: st
     waiting = placed.where(~fits & (F.col("size") > 0)).select(place)
     extra = waiting.limit(0)
     for _ in range(top_ups):
-        picks = stage_table(waiting.join(left, "number").where("size < 2 * left").groupBy("number")
-                            .agg(F.min(F.struct(F.abs(F.col("size") - F.col("left")), "size", "start")).alias("best"))
+        # A source's documents are searched in slices, as one source may have most of them.
+        sliced = waiting.withColumn("slice", F.pmod(F.xxhash64("start"), F.lit(SLICES)))
+        gaps = left.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLICES - 1).cast("long"))))
+        nearest = F.struct(F.abs(F.col("size") - F.col("left")), "size", "start")
+        picks = stage_table(sliced.join(gaps, ["number", "slice"]).where("size < 2 * left")
+                            .groupBy("number", "slice").agg(F.min(nearest).alias("best"))
+                            .groupBy("number").agg(F.min("best").alias("best"))
                             .select("number", "best.start", "best.size"), "picks")
         left = left.join(picks, "number", "left").select("number", (F.col("left") - F.coalesce("size", F.lit(0))).alias("left"))
         waiting = waiting.join(picks, place, "left_anti")
