@@ -11,13 +11,13 @@ is reported at that place.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
+import codecs
 import hashlib
 import lzma
 import re
 import zlib
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,8 +38,12 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _URL = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 _UNICODE = re.compile(r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Characters of one piece of decompressed text, and how many the next one repeats.
+#: So many bytes tell the format of compressed data.
+MARK = 6
+#: Characters of one piece of decompressed text, and how many the next one repeats at least.
 PIECE, OVERLAP = 1 << 24, 1 << 12
+#: Bytes that one call decompresses at most, and that are handed on together.
+STEP, PORTION = 1 << 10, 1 << 20
 
 
 def secrets_in(text: str) -> list[tuple[int, int, int]]:
@@ -73,14 +77,17 @@ class Layer:
             at = end
         return Layer("".join(texts), *(np.concatenate(x) for x in (first, last, decoded)))
 
+    def apart(self, readings: list[list[tuple[int, int, str]]]) -> Layer:
+        """Only the new texts of the given runs, with a NUL after each reading."""
+        runs = [run for reading in readings for run in (*reading, (*reading[-1][:2], "\0"))]
+        sizes = [len(new) for _, _, new in runs]
+        return Layer("".join(new for _, _, new in runs), np.repeat(self.first[[a for a, _, _ in runs]], sizes),
+                     np.repeat(self.last[[b - 1 for _, b, _ in runs]], sizes), np.ones(sum(sizes), dtype=bool))
 
-def _readable(data: bytes) -> str | None:
-    """The bytes as text, if they are text: UTF-8 without control characters."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text[:4096]) else None
+
+def _readable(text: str) -> bool:
+    """Whether decoded characters are text: valid, without control characters."""
+    return text != "" and "\ufffd" not in text and all(c.isprintable() or c in "\t\n\r" for c in text[:4096])
 
 
 def _decompressor(data: bytes):
@@ -94,35 +101,94 @@ def _decompressor(data: bytes):
     return lzma.LZMADecompressor() if data[:6] == b"\xfd7zXZ\x00" else None
 
 
-def _inflated(data: bytes) -> Iterator[bytes]:
-    """The decompressed data in pieces that overlap a little; broken data give what came before the break."""
-    unpack, before = _decompressor(data), b""
-    while unpack:
-        try:
-            piece = unpack.decompress(data, PIECE)
-        except (zlib.error, OSError, EOFError, lzma.LZMAError):
-            return
-        if not piece:
-            return
-        yield before + piece
-        before = piece[-OVERLAP:]
-        data = getattr(unpack, "unconsumed_tail", b"")
-
-
-def _unpacked(data: bytes) -> list[str]:
-    """Texts in decoded bytes, below any number of compressions."""
-    texts, work, seen = [], deque([data]), set()
-    while work:
-        data = work.popleft()
-        mark = hashlib.blake2b(data).digest()
-        if mark in seen:
+class Level:
+    """Data that come in portions: their text, and what they give when decompressed."""
+
+    def __init__(self, closed: bool = False):
+        self.closed, self.unpack, self.held, self.done = closed, None, b"", 0
+        self.decoder, self.text, self.full = codecs.getincrementaldecoder("utf-8")("replace"), "", PIECE
+
+    def read(self, data: bytes, last: bool = False) -> Iterator[str]:
+        """The text in large pieces; the next piece repeats the end, and all of a base64 run that may go on."""
+        self.text += self.decoder.decode(data, last)
+        if last and self.text:
+            yield self.text
+        elif len(self.text) >= self.full:
+            yield self.text
+            keep, run = len(self.text) - OVERLAP, None
+            for run in _BASE64.finditer(self.text):
+                pass
+            if run and not self.text[run.end():].strip():
+                keep = min(keep, run.start())
+            self.text = self.text[keep:]
+            self.full = len(self.text) + PIECE
+
+    def inflate(self, data: bytes | memoryview) -> Iterator[bytes]:
+        """The decompressed data, one member after the other; broken data give what came before the break."""
+        data, self.held = self.held + data if self.held else data, b""
+        at, out, size = 0, [], 0
+        while at < len(data) and not self.closed:
+            if self.unpack is None:
+                if data[at] == 0 and self.done:  # padding between members
+                    at += 1
+                elif len(data) - at < MARK:
+                    self.held, at = bytes(data[at:]), len(data)
+                else:
+                    self.unpack = _decompressor(bytes(data[at:at + MARK]))
+                    self.closed = self.unpack is None
+                continue
+            # A call that fails keeps its output to itself, so each one gets a single byte.
+            given, at = data[at:at + 1], at + 1
+            while True:
+                try:
+                    piece = self.unpack.decompress(given, STEP)
+                except (zlib.error, OSError, EOFError, lzma.LZMAError):
+                    self.closed = True
+                    break
+                if piece:
+                    out.append(piece)
+                    size += len(piece)
+                    if size >= PORTION:
+                        yield b"".join(out)
+                        out, size = [], 0
+                if self.unpack.eof:
+                    self.unpack, self.done = None, at
+                    break
+                given = getattr(self.unpack, "unconsumed_tail", b"")
+                if not given and getattr(self.unpack, "needs_input", len(piece) < STEP):
+                    break
+        if size:
+            yield b"".join(out)
+
+
+def _unpacked(data: bytes | memoryview, outer: Level) -> Iterator[str]:
+    """Texts below any number of compressions; data that decompress to themselves are taken once."""
+    levels, waiting, begins = [outer], [outer.inflate(data)], {bytes(data[:1024])}
+    while waiting:
+        portion = next(waiting[-1], None)
+        if portion is None:
+            waiting.pop()
             continue
-        seen.add(mark)
-        if _decompressor(data):
-            work.extend(_inflated(data))
-        elif text := _readable(data):
-            texts.append(text)
-    return texts
+        if len(waiting) == len(levels):
+            levels.append(Level(closed=portion[:1024] in begins))
+            begins.add(portion[:1024])
+        level = levels[len(waiting)]
+        yield from level.read(portion)
+        waiting.append(level.inflate(portion))
+    for level in reversed(levels[1:]):
+        yield from level.read(b"", last=True)
+
+
+def _base64_readings(run: re.Match) -> Iterator[tuple[bool, list[tuple[int, int, str]]]]:
+    """What a run of base64 can say: whether it looks like text, and its parts (start, end, text)."""
+    body = run[0].rstrip("=").translate({45: 43, 95: 47})
+    body = body[:len(body) - (len(body) % 4 == 1)]
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
+    if _decompressor(data):
+        for text in _unpacked(data, Level()):
+            yield _readable(text), [(*run.span(), text)]
+    text = data.decode("utf-8", "replace")
+    yield _readable(text), [(*run.span(), text)]
 
 
 def _decoded_layers(layer: Layer) -> Iterator[Layer]:
@@ -133,22 +199,27 @@ def _decoded_layers(layer: Layer) -> Iterator[Layer]:
         yield layer.replaced(runs)
     if "\\" in text and (runs := [(m.start(), m.end(), _unescaped(m[0])) for m in _UNICODE.finditer(text)]):
         yield layer.replaced(runs)
-    runs, further = [], []
+    runs, aside, size = [], [], 0
     for m in _BASE64.finditer(text):
-        body = m[0].rstrip("=").translate({45: 43, 95: 47})
-        if len(body) % 4 == 1:
-            continue
-        try:
-            texts = _unpacked(base64.b64decode(body + "=" * (-len(body) % 4), validate=True))
-        except binascii.Error:
-            continue
-        if texts:
-            runs.append((m.start(), m.end(), texts[0]))
-            further += [(m.start(), m.end(), t) for t in texts[1:]]
+        placed = False
+        for readable, parts in _base64_readings(m):
+            if readable and not placed:
+                placed, end = True, parts[0][0]
+                for part in parts:
+                    runs += [(end, part[0], "")] * (end < part[0]) + [part]
+                    end = part[1]
+                continue
+            if not readable:
+                continue
+            aside.append(parts)
+            size += sum(len(new) for _, _, new in parts)
+            if size >= PIECE:
+                yield layer.apart(aside)
+                aside, size = [], 0
+    if aside:
+        yield layer.apart(aside)
     if runs:
         yield layer.replaced(runs)
-    for run in further:
-        yield layer.replaced([run])
 
 
 def _unescaped(run: str) -> str:
@@ -160,18 +231,28 @@ def _unescaped(run: str) -> str:
 def all_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Secrets written plainly, and all with those below encodings: start, kind's number, end."""
     plain = sorted(secrets_in(text))
-    found, work, seen = set(plain), deque([Layer.original(text)] if _encoded(text) else []), {text}
+    found, seen = set(plain), {_mark(Layer.original(text))}
+    work = [_decoded_layers(Layer.original(text))] if _encoded(text) else []
     while work:
-        for layer in _decoded_layers(work.popleft()):
-            if layer.text in seen:
-                continue
-            seen.add(layer.text)
-            work.append(layer)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif (mark := _mark(layer)) not in seen:
+            seen.add(mark)
             found |= {(int(layer.first[a]), kind, int(layer.last[b - 1])) for a, kind, b in secrets_in(layer.text)
                       if layer.decoded[a:b].any()}
+            if _encoded(layer.text):
+                work.append(_decoded_layers(layer))
     return plain, sorted(found)
 
 
+def _mark(layer: Layer) -> bytes:
+    """Tells a text at its place from others."""
+    mark = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"))
+    mark.update(layer.first.tobytes())
+    return mark.digest()
+
+
 def _encoded(text: str) -> bool:
     return any(x.search(text) for x in (_URL, _UNICODE, _BASE64))
 
