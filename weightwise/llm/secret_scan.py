@@ -20,6 +20,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -86,8 +87,12 @@ class Layer:
 
 
 def _readable(text: str) -> bool:
-    """Whether decoded characters are text: valid, without control characters."""
-    return text != "" and "\ufffd" not in text and all(c.isprintable() or c in "\t\n\r" for c in text[:4096])
+    """Whether decoded characters look like text; one in twenty may be a control character or invalid."""
+    some = text[:4096]
+    if some.isprintable() and "\ufffd" not in some:
+        return some != ""
+    odd = sum(c == "\ufffd" or not (c.isprintable() or c.isspace() or category(c) == "Cf") for c in some)
+    return 20 * odd <= len(some)
 
 
 def _decompressor(data: bytes):
@@ -209,8 +214,6 @@ def _decoded_layers(layer: Layer) -> Iterator[Layer]:
                     runs += [(end, part[0], "")] * (end < part[0]) + [part]
                     end = part[1]
                 continue
-            if not readable:
-                continue
             aside.append(parts)
             size += sum(len(new) for _, _, new in parts)
             if size >= PIECE:
