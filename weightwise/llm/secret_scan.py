@@ -6,6 +6,10 @@ wherever it occurs, which gives further texts to scan, until no new one appears.
 A text seen before is not taken up again, so data that decode to themselves end
 too.  Every character remembers the part of the original it comes from; a secret
 is reported at that place.
+
+Base64 may be wrapped into lines and may begin within a run, as after a folder's
+name.  All that it can stand for is scanned; what looks like text also takes the
+run's place in the surrounding text, where it can complete a secret.
 """
 
 from __future__ import annotations
@@ -38,7 +42,12 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: One character each, as far as that can be told: an ASCII character or a run of other bytes; a pair of halves or one code.
 _URL = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 _UNICODE = re.compile(r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run of base64 characters, with the lines after it that hold nothing else.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++"
+                     r"""(?=={0,2}(?:[`<)\]}\\]|["'](?!\w)|[ \t]*(?:\r?\n|\Z))))*+={0,2}""")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_SEPARATOR = re.compile(r"[/_-]")
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 #: So many bytes tell the format of compressed data.
 MARK = 6
 #: Characters of one piece of decompressed text, and how many the next one repeats at least.
@@ -184,16 +193,38 @@ def _unpacked(data: bytes | memoryview, outer: Level) -> Iterator[str]:
         yield from level.read(b"", last=True)
 
 
+def _begins_readable(data: bytes) -> bool:
+    return _readable(codecs.getincrementaldecoder("utf-8")("replace").decode(data[:12]))
+
+
 def _base64_readings(run: re.Match) -> Iterator[tuple[bool, list[tuple[int, int, str]]]]:
-    """What a run of base64 can say: whether it looks like text, and its parts (start, end, text)."""
-    body = run[0].rstrip("=").translate({45: 43, 95: 47})
-    body = body[:len(body) - (len(body) % 4 == 1)]
-    data = base64.b64decode(body + "=" * (-len(body) % 4))
-    if _decompressor(data):
-        for text in _unpacked(data, Level()):
-            yield _readable(text), [(*run.span(), text)]
-    text = data.decode("utf-8", "replace")
-    yield _readable(text), [(*run.span(), text)]
+    """What a run of base64 can say: whether it looks like text, and its parts (start, end, text).
+
+    As the encoded data may begin anywhere, the characters are grouped in all
+    four ways, and compressed data are looked for in each.
+    """
+    lines = [m.span() for m in _LINE.finditer(run[0])]
+    place = np.concatenate([np.arange(a, b) for a, b in lines]) + run.start()
+    body = "".join(run[0][a:b] for a, b in lines).translate({45: 43, 95: 47})
+    ends = np.cumsum([b - a for a, b in lines]).tolist()
+    begins = [0, *ends[:-1], *(m.end() for m in _SEPARATOR.finditer("".join(run[0][a:b] for a, b in lines)) if m.end() < len(body))]
+    for shift in range(4):
+        some = body[shift:len(body) - ((len(body) - shift) % 4 == 1)]
+        data, at = base64.b64decode(some + "=" * (-len(some) % 4)), 0
+        while packed := _COMPRESSED.search(data, at):
+            outer, start = Level(), int(place[shift + packed.start() * 4 // 3])
+            for text in _unpacked(memoryview(data)[packed.start():], outer):
+                yield packed.start() == 0 and _readable(text), [(start, run.end(), text)]
+            at = packed.start() + max(1, outer.done)
+        begin = next((i for i in sorted(begins) if i % 4 == shift and _begins_readable(data[(i - shift) // 4 * 3:][:12])), None)
+        decoder, parts, before = codecs.getincrementaldecoder("utf-8")("replace"), [], shift
+        for upto in sorted({*ends, begin or len(body)}):
+            if upto > before:
+                last = upto == len(body)
+                new = decoder.decode(data[(before - shift) * 3 // 4:None if last else (upto - shift) * 3 // 4], last)
+                parts.append((int(place[before]), run.end() if last else int(place[upto - 1]) + 1, new))
+                before = upto
+        yield begin is not None and _readable("".join(new for a, _, new in parts if a >= place[begin])), parts
 
 
 def _decoded_layers(layer: Layer) -> Iterator[Layer]:
