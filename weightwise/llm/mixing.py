@@ -63,14 +63,15 @@ def moment(done: Column, tilt: Column) -> Column:
 
 
 def mix(docs: DataFrame, schedule=cycled_schedule, key: str = "doc_id", text: str = "text",
-        source: str = "source", top_ups: int = 4) -> DataFrame:
+        source: str = "source") -> DataFrame:
     """One row per row of ``docs``: how often the mix takes it, and when.
 
     ``passes`` counts whole readings of the document, ``moments`` has each one's
     place in the run from 0 to 1.  After the full readings of a source, whole
-    documents in shuffled order fill what is left of its target, and then up to
-    ``top_ups`` times the document whose size comes nearest to the gap.  The size is the
-    number of words; documents without words add nothing and are not taken.  A
+    documents in shuffled order fill what is left of its target.  One that does not
+    fit is set aside and the filling goes on, until the gap is smaller than every
+    document left; the smallest is taken if that comes nearer to the target.  The
+    size is the number of words; documents without words add nothing and are not taken.  A
     null source is a source of its own.  Same rows, same result.
     """
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
@@ -86,25 +87,32 @@ def mix(docs: DataFrame, schedule=cycled_schedule, key: str = "doc_id", text: st
     rest = F.col("target") - F.col("full") * F.col("source_size")
     fits = F.col("start") + F.col("size") <= rest
     left = stage_table(placed.groupBy("number").agg(
-        (F.max(rest) - F.coalesce(F.sum(F.when(fits, F.col("size"))), F.lit(0))).alias("left")), "left")
+        F.max(rest).alias("rest"), (F.max(rest) - F.coalesce(F.sum(F.when(fits, F.col("size"))), F.lit(0))).alias("left")), "left")
     place = ["number", "start", "size"]
-    waiting = placed.where(~fits & (F.col("size") > 0)).select(place)
-    extra = waiting.limit(0)
-    for _ in range(top_ups):
-        # A source's documents are searched in slices, as one source may have most of them.
-        sliced = waiting.withColumn("slice", F.pmod(F.xxhash64("start"), F.lit(SLICES)))
+    unused = placed.where(~fits & (F.col("size") > 0)).select(place)
+
+    def with_gaps(waiting: DataFrame) -> DataFrame:
+        # A source's documents are matched in slices, as one source may have most of them.
         gaps = left.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLICES - 1).cast("long"))))
-        nearest = F.struct(F.abs(F.col("size") - F.col("left")), "size", "start")
-        picks = stage_table(sliced.join(gaps, ["number", "slice"]).where("size < 2 * left")
-                            .groupBy("number", "slice").agg(F.min(nearest).alias("best"))
-                            .groupBy("number").agg(F.min("best").alias("best"))
-                            .select("number", "best.start", "best.size"), "picks")
-        left = left.join(picks, "number", "left").select("number", (F.col("left") - F.coalesce("size", F.lit(0))).alias("left"))
-        waiting = waiting.join(picks, place, "left_anti")
-        extra = extra.union(picks)
-    extra = extra.withColumn("extra", F.lit(1))
-    passes = F.when(F.col("size") == 0, 0).otherwise(F.col("full") + F.when(fits, 1).otherwise(F.coalesce("extra", F.lit(0))))
-    done = lambda i: F.least((i * F.col("source_size") + F.col("start")) / F.col("target"), F.lit(1.0))
+        return waiting.withColumn("slice", F.pmod(F.xxhash64("start"), F.lit(SLICES))).join(gaps, ["number", "slice"])
+
+    at = F.col("rest") - F.col("left")
+    waiting, extra = unused, unused.limit(0).withColumn("at", F.lit(0.0))
+    while not (waiting := stage_table(with_gaps(waiting).where("size <= left").select(*place, "rest", "left"), "waiting")).isEmpty():
+        filled = stage_table(running_total(waiting, "number", "start", F.col("size"), "ahead"), "filled")
+        taken = F.col("ahead") + F.col("size") <= F.col("left")
+        extra = extra.union(filled.where(taken).select(*place, (at + F.col("ahead")).alias("at")))
+        sums = filled.where(taken).groupBy("number").agg(F.sum("size").alias("sum"))
+        left = stage_table(left.join(sums, "number", "left")
+                           .select("number", "rest", (F.col("left") - F.coalesce("sum", F.lit(0))).alias("left")), "left")
+        waiting = filled.where(~taken).select(place)
+    smallest = (with_gaps(unused.join(extra, place, "left_anti")).where("size < 2 * left")
+                .groupBy("number", "slice").agg(F.min(F.struct("size", "start", at.alias("at"))).alias("best"))
+                .groupBy("number").agg(F.min("best").alias("best")).select("number", "best.start", "best.size", "best.at"))
+    extra = stage_table(extra.union(smallest), "extra")
+    passes = F.when(F.col("size") == 0, 0).otherwise(F.col("full") + F.when(fits | F.col("at").isNotNull(), 1).otherwise(0))
+    begun = lambda i: F.when(i < F.col("full"), F.col("start")).otherwise(F.coalesce("at", "start"))
+    done = lambda i: F.least((i * F.col("source_size") + begun(i)) / F.col("target"), F.lit(1.0))
     moments = F.transform(F.sequence(F.lit(1), F.col("passes")),
                           lambda i: F.coalesce(moment(done(i - 1), F.col("tilt")), F.lit(0.0)))
     return (placed.join(extra, place, "left").withColumn("passes", passes.cast("long"))
