@@ -130,6 +130,7 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFram
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the mix takes."""
+    """How many words of every document the mix takes, and when; in training order, unused documents last."""
     return mix(corpus_table(spark, data_dir, "documents")).select(
-        "doc_id", "size", "source_size", "target", (F.col("passes") * F.col("size")).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("passes") * F.col("size")).alias("taken"), "moments") \
+        .orderBy(F.get("moments", F.lit(0)).asc_nulls_last(), "doc_id")
