@@ -1,6 +1,6 @@
 import os
 
-from weightwise.llm.language_id import fit_language_model, held_out, in_known_language, predicted_languages
+from weightwise.llm.language_id import fit_language_model, held_out, in_known_language, predicted_languages, subword_counts
 
 SCHEMA = "doc_id long, text string, lang string, score string, lang_pred int"
 
@@ -32,3 +32,8 @@ def test_without_examples_nothing_is_known(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = fit_language_model(empty)
     assert model.predict("some text") == ("und", 0.0) and predicted_languages(empty, model).collect() == []
+
+
+def test_letters_of_all_planes():
+    assert subword_counts("\U0001f600\U0001f680 \U0001f44d!") is None  # emoji only
+    assert subword_counts("\U00020000\U00010428") is not None  # a rare Chinese character and a Deseret letter

@@ -13,6 +13,7 @@ and stay.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +29,7 @@ UNDETERMINED = "und"
 #: About so many labelled texts of each language train the model.
 SAMPLE_PER_LANGUAGE = 600
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], dtype=np.uint32)
-_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
+_LETTER = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
 
 
 def subword_counts(text: str) -> np.ndarray | None:
@@ -37,7 +38,7 @@ def subword_counts(text: str) -> np.ndarray | None:
     Everything that is not a letter counts as a blank, runs of blanks as one.
     """
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-    codes = np.where(_LETTER[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF), codes, np.uint32(0))
+    codes = np.where(_LETTER[codes], codes, np.uint32(0))
     codes = np.concatenate([np.zeros(1, np.uint32), codes, np.zeros(1, np.uint32)])
     codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
     if not codes.any():
