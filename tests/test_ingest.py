@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sql_compare import duck_query
-from weightwise.plans.ce_ingest import ingest_quarters, read_ingested, stack_deliveries
+from weightwise.plans.ce_ingest import delivered_table, ingest_quarters, read_ingested, run_ce_quarter_ingest, stack_deliveries
 from weightwise.session import work_root
 from weightwise.sources.tables import read_table
 
@@ -55,3 +55,20 @@ def test_quantiles_do_not_depend_on_partitioning(spark):
         results.append({(r.g, r.prob): r.quantile for r in
                         weighted_quantiles(layout, "x", "w", probs, ["g"], buckets=8).collect()})
     assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("change", [lambda df: df.drop("age2"), lambda df: df.withColumn("extra", F.lit(1))])
+def test_a_last_quarter_with_other_columns_stops_the_job(spark, small_dir, tmp_path, change):
+    for name in ("ce_interviews", "ce_expenditures"):
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        last = rows.agg(F.max("file_qtr")).first()[0]
+        path = f"{tmp_path}/{name}.parquet"
+        rows.where(F.col("file_qtr") < last).write.parquet(path)
+        if name == "ce_expenditures":
+            rows.where(F.col("file_qtr") == last).write.mode("append").parquet(path)
+            continue
+        rows.where(F.col("file_qtr") == last).withColumnRenamed("newid", "NEWID").write.mode("append").parquet(path)
+        assert delivered_table(spark, str(tmp_path), name).count() == rows.count()
+        change(rows.where(F.col("file_qtr") == last)).write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="age2|extra"):
+        run_ce_quarter_ingest(spark, str(tmp_path))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import Mapping
 
 from pyspark.errors import AnalysisException
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 
 from weightwise.operators.frames import case_columns, union_by_name
 from weightwise.session import work_root
-from weightwise.sources.tables import column_names, read_table, schema_of, table_path
+from weightwise.sources.tables import column_names, read_table, schema_of
 
 QUARTER = "file_qtr"
 TABLES = ("ce_interviews", "ce_expenditures")
+FILES_AT_ONCE = 32
 LOG_SCHEMA = "table_name string, file_qtr string, rows_in bigint, rows_out bigint, batch string"
 
 
@@ -108,11 +110,19 @@ def read_ingested(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 
 def delivered_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A delivered table, whose columns must be the declared ones but for their case."""
-    found = {c.lower() for c in spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name)).columns}
-    if found != set(column_names(name)):
-        raise ValueError(f"{name} is delivered with other columns: {sorted(found ^ set(column_names(name)))}")
-    return read_table(spark, data_dir, name)
+    """A delivered table, each of whose files must have the declared columns, whatever their case.
+
+    Spark would fill a column that a quarter's file lacks with nulls, so each file's
+    own columns are compared.  Only the files' footers are read, many at a time.
+    """
+    declared, table = set(column_names(name)), read_table(spark, data_dir, name)
+    read = spark.read.option("basePath", data_dir)
+    files = sorted(table.inputFiles())
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        for file, columns in zip(files, pool.map(lambda f: read.parquet(f).columns, files)):
+            if {c.lower() for c in columns} != declared:
+                raise ValueError(f"{file} has other columns than {name}: {sorted({c.lower() for c in columns} ^ declared)}")
+    return table
 
 
 def run_ce_quarter_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
