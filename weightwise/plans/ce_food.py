@@ -58,17 +58,22 @@ def food_units(interviews: DataFrame) -> DataFrame:
                                                          QUINTILE_LABELS))
 
 
-def food_features(interviews: DataFrame, ledger: DataFrame, year: int = FOOD_YEAR) -> DataFrame:
-    """One row per (unit, reference month) of ``year`` with food lines and a weighted unit.
+def food_month_totals(ledger: DataFrame, year: int = FOOD_YEAR) -> DataFrame:
+    """Food spending per unit and reference month of ``year``.
 
     Travel and home groceries are missing when any of their lines has a null
     cost; food away skips null costs; missing totals are 0.
     """
     lines = ledger.where((F.col("ref_yr") == F.lit(year)) & F.col("ref_mo").isNotNull())
-    totals = category_totals(
+    return category_totals(
         lines, ["newid", "ref_mo"], "ucc", "cost",
         {"groc_travel": GROCERIES_TRAVELLING, "groc_home": GROCERIES_HOME, "fah": FOOD_AWAY},
         nulls={"groc_travel": "propagate", "groc_home": "propagate", "fah": "skip"}, fill=0.0)
+
+
+def food_features(interviews: DataFrame, ledger: DataFrame, year: int = FOOD_YEAR) -> DataFrame:
+    """One row per (unit, reference month) of ``year`` with food lines and a weighted unit."""
+    totals = food_month_totals(ledger, year)
     units = food_units(interviews).where(F.col("finlwt21").isNotNull())
     return units.join(totals, "newid", "inner").select(*FOOD_COLUMNS)
 
