@@ -1,8 +1,10 @@
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -66,3 +68,19 @@ def test_any_range_can_be_read(tmp_path, monkeypatch):
         assert [(k, ids.tolist()) for k, _, ids in file.documents()] == [(k, ids.tolist()) for k, ids in documents]
         for start, end in ((0, 5), (995, 1005), (0, len(every)), (4400, 4400), (3000, 6000)):
             assert (file.ids(start, end) == every[start:end]).all()
+
+
+def test_no_frequent_pair_is_left(vocabulary, data_root):
+    """Counted without overlaps, no pair of neighbours remains that a rule would pay for."""
+    texts = pq.read_table(os.path.join(data_root, "sf0.01", "documents.parquet"), columns=["text"])["text"].combine_chunks()
+    ids = np.frombuffer(b"".join(Encoder(vocabulary).encode(texts)), "<u4")
+    runs = np.repeat(np.random.default_rng(1).integers(0, 5, 3000), np.random.default_rng(2).integers(1, 40, 3000))
+    for sequence in (ids, runs):
+        rules, symbols = repair(sequence)
+        assert (expand(rules, symbols) == sequence).all()
+        counts, last = Counter(), {}
+        for at, pair in enumerate(zip(symbols.tolist(), symbols[1:].tolist())):
+            if last.get(pair, -2) < at - 1:
+                counts[pair] += 1
+                last[pair] = at
+        assert max(counts.values()) < token_files.LEAST_COUNT

@@ -2,7 +2,7 @@
 
 Texts become token ids, one document after the other in a given order.  The ids
 are cut into blocks; in each block the frequent pairs of neighbouring ids are
-replaced by new symbols, again and again, until that no longer pays.  A block
+replaced by new symbols, again and again, until none is left.  A block
 holds the rules, the number of ids each rule stands for, and what is left of the
 sequence, so any range of ids can be read without expanding the rest.
 
@@ -39,8 +39,8 @@ from weightwise.session import stage_table
 #: Symbols from here on are rules.
 FIRST_RULE = 1 << 16
 BLOCK_IDS = 1 << 20
-#: A pair is replaced if it occurs so often; rounds end when one saves less than this part.
-LEAST_COUNT, LEAST_GAIN = 8, 0.04
+#: A pair is replaced if it occurs so often.
+LEAST_COUNT = 8
 END_OF_DOCUMENT = 0
 #: Parts of texts whose ids a task remembers.
 REMEMBERED = 800_000
@@ -51,7 +51,8 @@ _LOOSE_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
 #: Texts are encoded in portions of about so many bytes.
 PORTION_BYTES = 1 << 25
 _TRAILER = struct.Struct("<QQQ4s")
-_HASH_BITS = 16
+_HASH_BITS = 18
+_NO_PAIR = np.uint64(2 ** 64 - 1)
 
 
 class Encoder:
@@ -125,38 +126,64 @@ def shared_encoder(tokenizer_json: str) -> Encoder:
 def repair(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent pairs by rules: the rules (left, right) and the remaining sequence.
 
-    In each round all frequent pairs are replaced at once.  Where two overlap,
-    the more frequent one goes first and the other may follow in the next round.
+    In each round all frequent pairs are counted exactly and replaced at once.  Where
+    two overlap, the more frequent one goes first and the other may follow in the
+    next round.  Rounds end when no pair occurs ``LEAST_COUNT`` times any more
+    without overlapping itself.  A round looks only at places where something can
+    have become frequent: next to new symbols, and where a frequent pair was left.
     """
     symbols, rules, total = ids.astype(np.uint32), [np.empty((0, 2), dtype=np.uint32)], 0
-    size = 1 << _HASH_BITS
-    while len(symbols) > 1:
-        left, right = symbols[:-1], symbols[1:]
-        slot = ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA6B) + np.uint32(0x27D4EB2F)))
-        slot = ((slot ^ (slot >> np.uint32(15))) * np.uint32(0xC2B2AE35) >> np.uint32(32 - _HASH_BITS)).astype(np.intp)
-        often = np.bincount(slot, minlength=size)
-        # One pair stands for its slot; others that fall there wait for another round.
-        shown = np.zeros(size, dtype=np.intp)
-        shown[slot] = np.arange(len(slot))
-        first, second = left[shown], right[shown]
-        # By frequency, then by pair; within a run of one symbol every other pair.
-        rank = (often << _HASH_BITS | np.arange(size))[slot] << 1 | (np.arange(len(slot)) & 1)
-        rank[(often < LEAST_COUNT)[slot] | (first[slot] != left) | (second[slot] != right)] = 0
-        chosen = np.flatnonzero((rank > np.concatenate([[0], rank[:-1]])) & (rank > np.concatenate([rank[1:], [0]])))
-        used = np.bincount(slot[chosen], minlength=size)
-        chosen = chosen[used[slot[chosen]] >= LEAST_COUNT]
-        if len(chosen) < LEAST_GAIN * len(symbols):
+    waits = np.ones(len(symbols), dtype=bool)
+    for turn in range(len(symbols)):
+        waits[-1] = False  # no pair begins at the last symbol
+        at = np.flatnonzero(waits)
+        left, right = symbols[at], symbols[at + 1]
+        pairs = left.astype(np.uint64) << np.uint64(24) | right
+        runs = np.flatnonzero(left == right)
+        if len(runs):  # within a run of one symbol, every other pair counts
+            starts = np.maximum.accumulate(np.where(np.diff(at[runs], prepend=-2) != 1, at[runs], 0))
+            skipped = runs[(at[runs] - starts) % 2 == 1]
+            pairs[skipped] = _NO_PAIR
+        ordered = np.sort(pairs)
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))[:len(ordered)]
+        counts = np.diff(np.append(first, len(ordered)))
+        often = (counts >= LEAST_COUNT) & (ordered[first] != _NO_PAIR)
+        if not often.any():
             break
-        made = np.flatnonzero(used >= LEAST_COUNT)
-        name = np.zeros(size, dtype=np.uint32)
-        name[made] = FIRST_RULE + total + np.arange(len(made))
-        rules.append(np.stack([first[made], second[made]], axis=1))
+        frequent, counts = ordered[first][often], counts[often]
+
+        # Look pairs up by a hash, another one in each round; of two in one slot, one waits for the next round.
+        factor = np.uint64(0x9E3779B97F4A7C15 + 2 * turn)
+        table = np.full(1 << _HASH_BITS, len(frequent), dtype=np.int32)
+        table[frequent * factor >> np.uint64(64 - _HASH_BITS)] = np.arange(len(frequent), dtype=np.int32)
+        which = table[pairs * factor >> np.uint64(64 - _HASH_BITS)]
+        waits[:] = False
+        if len(runs):
+            waits[at[skipped]] = True
+        at, which, pairs = at[which < len(frequent)], which[which < len(frequent)], pairs[which < len(frequent)]
+        waits[at] = True
+        found = frequent[which] == pairs
+        at, which = at[found], which[found]
+
+        order = np.empty(len(frequent), dtype=np.int32)
+        order[np.argsort(counts, kind="stable")] = np.arange(1, len(frequent) + 1, dtype=np.int32)
+        ranks = np.zeros(len(symbols) + 1, dtype=np.int32)  # one place on, so that each has two neighbours
+        ranks[at + 1] = order[which]
+        chosen = (ranks[at + 1] > ranks[at]) & (ranks[at + 1] > ranks[np.minimum(at + 2, len(symbols))])
+        used = np.bincount(which[chosen], minlength=len(frequent)) >= LEAST_COUNT
+        chosen &= used[which]
+        made = np.flatnonzero(used)
+        names = np.zeros(len(frequent), dtype=np.uint32)
+        names[made] = FIRST_RULE + total + np.arange(len(made))
+        rules.append(np.stack([frequent[made] >> np.uint64(24), frequent[made] & np.uint64(0xFFFFFF)], axis=1).astype(np.uint32))
         total += len(made)
-        symbols = symbols.copy()
-        symbols[chosen] = name[slot[chosen]]
+
+        place = at[chosen]
+        symbols[place] = names[which[chosen]]
+        waits[place] = waits[np.maximum(place, 1) - 1] = True
         keep = np.ones(len(symbols), dtype=bool)
-        keep[chosen + 1] = False
-        symbols = symbols[keep]
+        keep[place + 1] = False
+        symbols, waits = symbols[keep], waits[keep]
     return np.concatenate(rules), symbols
 
 
