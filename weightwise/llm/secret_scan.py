@@ -8,8 +8,8 @@ too.  Every character remembers the part of the original it comes from; a secret
 is reported at that place.
 
 Base64 may be wrapped into lines and may begin within a run, as after a folder's
-name.  All that it can stand for is scanned; what looks like text also takes the
-run's place in the surrounding text, where it can complete a secret.
+name.  All that it can stand for is scanned, together with what follows the run, as
+a secret can begin within it and end behind it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -47,6 +46,10 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+
                      r"""(?=={0,2}(?:[`<)\]}\\]|["'](?!\w)|[ \t]*(?:\r?\n|\Z))))*+={0,2}""")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 _SEPARATOR = re.compile(r"[/_-]")
+#: Characters that encoded text hardly has, but other data have when read as base64.
+_ODD = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x9f\ufffd]")
+#: What follows a run and can belong to a secret that begins in it.
+_REST = re.compile(r"""["']?\x20*+(?:[:=]\x20*+["']?)?[A-Za-z0-9+/_.=%\\-]*+""")
 _COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 #: So many bytes tell the format of compressed data.
 MARK = 6
@@ -87,21 +90,22 @@ class Layer:
             at = end
         return Layer("".join(texts), *(np.concatenate(x) for x in (first, last, decoded)))
 
-    def apart(self, readings: list[list[tuple[int, int, str]]]) -> Layer:
-        """Only the new texts of the given runs, with a NUL after each reading."""
-        runs = [run for reading in readings for run in (*reading, (*reading[-1][:2], "\0"))]
-        sizes = [len(new) for _, _, new in runs]
-        return Layer("".join(new for _, _, new in runs), np.repeat(self.first[[a for a, _, _ in runs]], sizes),
-                     np.repeat(self.last[[b - 1 for _, b, _ in runs]], sizes), np.ones(sum(sizes), dtype=bool))
-
-
-def _readable(text: str) -> bool:
-    """Whether decoded characters look like text; one in twenty may be a control character or invalid."""
-    some = text[:4096]
-    if some.isprintable() and "\ufffd" not in some:
-        return some != ""
-    odd = sum(c == "\ufffd" or not (c.isprintable() or c.isspace() or category(c) == "Cf") for c in some)
-    return 20 * odd <= len(some)
+    def apart(self, readings: list[tuple[list[tuple[int, int, str]], int]]) -> Layer:
+        """Only the new texts of runs, each reading with the text behind it up to a given place, and a NUL."""
+        runs, behind = [], []
+        for parts, upto in readings:
+            end = parts[-1][1]
+            behind.append((len(runs) + len(parts), end, upto))
+            runs += [*parts, (end, upto, self.text[end:upto]), (*parts[-1][:2], "\0")]
+        sizes = np.array([len(new) for _, _, new in runs])
+        ends = np.cumsum(sizes)
+        first, last = np.repeat([a for a, _, _ in runs], sizes), np.repeat([b - 1 for _, b, _ in runs], sizes)
+        decoded = np.ones(len(first), dtype=bool)
+        for i, start, upto in behind:
+            own = slice(ends[i] - sizes[i], ends[i])
+            first[own] = last[own] = np.arange(start, upto)
+            decoded[own] = self.decoded[start:upto]
+        return Layer("".join(new for _, _, new in runs), self.first[first], self.last[last], decoded)
 
 
 def _decompressor(data: bytes):
@@ -175,56 +179,74 @@ class Level:
             yield b"".join(out)
 
 
+def _inflated(portions: Iterator[bytes]) -> Iterator[bytes]:
+    level = Level()
+    for portion in portions:
+        yield from level.inflate(portion)
+
+
+def _digest(data: bytes | memoryview, depth: int) -> bytes:
+    """Tells all that lies below so many compressions from other data."""
+    portions, digest = iter([data]), hashlib.blake2b()
+    for _ in range(depth):
+        portions = _inflated(portions)
+    for portion in portions:
+        digest.update(portion)
+    return digest.digest()
+
+
 def _unpacked(data: bytes | memoryview, outer: Level) -> Iterator[str]:
     """Texts below any number of compressions; data that decompress to themselves are taken once."""
-    levels, waiting, begins = [outer], [outer.inflate(data)], {bytes(data[:1024])}
+    levels, waiting, begins = [outer], [outer.inflate(data)], {bytes(data[:1024]): [0]}
     while waiting:
         portion = next(waiting[-1], None)
         if portion is None:
             waiting.pop()
             continue
-        if len(waiting) == len(levels):
-            levels.append(Level(closed=portion[:1024] in begins))
-            begins.add(portion[:1024])
-        level = levels[len(waiting)]
+        depth = len(waiting)
+        if depth == len(levels):
+            # Data that begin like an outer layer are compared with it as a whole.
+            alike = begins.setdefault(portion[:1024], [])
+            levels.append(Level(closed=bool(alike) and _digest(data, depth) in {_digest(data, d) for d in alike}))
+            alike.append(depth)
+        level = levels[depth]
         yield from level.read(portion)
         waiting.append(level.inflate(portion))
     for level in reversed(levels[1:]):
         yield from level.read(b"", last=True)
 
 
-def _begins_readable(data: bytes) -> bool:
-    return _readable(codecs.getincrementaldecoder("utf-8")("replace").decode(data[:12]))
-
-
-def _base64_readings(run: re.Match) -> Iterator[tuple[bool, list[tuple[int, int, str]]]]:
-    """What a run of base64 can say: whether it looks like text, and its parts (start, end, text).
+def _base64_readings(run: re.Match) -> Iterator[list[tuple[int, int, str]]]:
+    """What a run of base64 can say, as parts (start, end, text).
 
     As the encoded data may begin anywhere, the characters are grouped in all
-    four ways, and compressed data are looked for in each.
+    four ways, and compressed data are looked for in each.  Each line is a part.
+    A part also ends at a separator behind characters that make no text, such as
+    a folder's name before the data.
     """
     lines = [m.span() for m in _LINE.finditer(run[0])]
     place = np.concatenate([np.arange(a, b) for a, b in lines]) + run.start()
     body = "".join(run[0][a:b] for a, b in lines).translate({45: 43, 95: 47})
-    ends = np.cumsum([b - a for a, b in lines]).tolist()
-    begins = [0, *ends[:-1], *(m.end() for m in _SEPARATOR.finditer("".join(run[0][a:b] for a, b in lines)) if m.end() < len(body))]
+    ends = set(np.cumsum([b - a for a, b in lines]).tolist())
+    separators = [m.end() for m in _SEPARATOR.finditer("".join(run[0][a:b] for a, b in lines))]
     for shift in range(4):
         some = body[shift:len(body) - ((len(body) - shift) % 4 == 1)]
         data, at = base64.b64decode(some + "=" * (-len(some) % 4)), 0
         while packed := _COMPRESSED.search(data, at):
             outer, start = Level(), int(place[shift + packed.start() * 4 // 3])
             for text in _unpacked(memoryview(data)[packed.start():], outer):
-                yield packed.start() == 0 and _readable(text), [(start, run.end(), text)]
+                yield [(start, run.end(), text)]
             at = packed.start() + max(1, outer.done)
-        begin = next((i for i in sorted(begins) if i % 4 == shift and _begins_readable(data[(i - shift) // 4 * 3:][:12])), None)
-        decoder, parts, before = codecs.getincrementaldecoder("utf-8")("replace"), [], shift
-        for upto in sorted({*ends, begin or len(body)}):
+        decoder, parts, begin, before, new = codecs.getincrementaldecoder("utf-8")("replace"), [], shift, shift, ""
+        for upto in sorted(ends.union(i for i in separators if i % 4 == shift)):
             if upto > before:
                 last = upto == len(body)
-                new = decoder.decode(data[(before - shift) * 3 // 4:None if last else (upto - shift) * 3 // 4], last)
-                parts.append((int(place[before]), run.end() if last else int(place[upto - 1]) + 1, new))
+                new += decoder.decode(data[(before - shift) * 3 // 4:None if last else (upto - shift) * 3 // 4], last)
                 before = upto
-        yield begin is not None and _readable("".join(new for a, _, new in parts if a >= place[begin])), parts
+                if upto in ends or _ODD.search(new):
+                    parts.append((int(place[begin]), run.end() if last else int(place[upto - 1]) + 1, new))
+                    begin, new = upto, ""
+        yield parts
 
 
 def _decoded_layers(layer: Layer) -> Iterator[Layer]:
@@ -235,25 +257,18 @@ def _decoded_layers(layer: Layer) -> Iterator[Layer]:
         yield layer.replaced(runs)
     if "\\" in text and (runs := [(m.start(), m.end(), _unescaped(m[0])) for m in _UNICODE.finditer(text)]):
         yield layer.replaced(runs)
-    runs, aside, size = [], [], 0
-    for m in _BASE64.finditer(text):
-        placed = False
-        for readable, parts in _base64_readings(m):
-            if readable and not placed:
-                placed, end = True, parts[0][0]
-                for part in parts:
-                    runs += [(end, part[0], "")] * (end < part[0]) + [part]
-                    end = part[1]
-                continue
-            aside.append(parts)
-            size += sum(len(new) for _, _, new in parts)
+    aside, size, matches = [], 0, [*_BASE64.finditer(text)]
+    for m, after in zip(matches, [*matches[1:], None]):
+        # Up to the end of the next run at most, so that runs in a row are not repeated over and over.
+        upto = min(_REST.match(text, m.end()).end(), after.end() if after else len(text))
+        for parts in _base64_readings(m):
+            aside.append((parts, upto))
+            size += sum(len(new) for _, _, new in parts) + upto - m.end()
             if size >= PIECE:
                 yield layer.apart(aside)
                 aside, size = [], 0
     if aside:
         yield layer.apart(aside)
-    if runs:
-        yield layer.replaced(runs)
 
 
 def _unescaped(run: str) -> str:
