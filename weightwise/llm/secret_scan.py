@@ -35,6 +35,7 @@ from weightwise.llm.tables import corpus_table
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
+_NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
@@ -61,7 +62,8 @@ STEP, PORTION = 1 << 10, 1 << 20
 
 def secrets_in(text: str) -> list[tuple[int, int, int]]:
     """Secrets written plainly in the text: start, kind's number, end."""
-    found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+    low = text.encode("utf-8", "surrogatepass").lower()  # finding a name is much faster than the whole pattern
+    found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6] if any(n in low for n in _NAMES) else []
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     return found + [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
 
