@@ -16,8 +16,10 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weightwise.plans import (ce_calibration, ce_food, ce_giving, ce_giving_profile, ce_ingest, ce_ledger,
-                              childcare, cps, heritage, panel, reports, time_use)
+from weightwise.plans import (ce_calibration, ce_food, ce_food_matching, ce_giving, ce_giving_models, ce_giving_profile,
+                              ce_ingest, ce_ledger, ce_release, childcare, childcare_income, common_patterns, cps,
+                              cps_regression, day_types, heritage, panel, panel_imputation, reports, time_use)
+from weightwise.streaming import revisions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,8 +27,9 @@ Job = Callable[[SparkSession, str], DataFrame]
 def available_jobs() -> dict[str, Job]:
     """Every ``run_*`` job of the analysis modules, by its name without the prefix."""
     jobs: dict[str, Job] = {}
-    for module in (ce_giving, ce_giving_profile, ce_food, ce_ledger, ce_calibration, ce_ingest, childcare, cps,
-                   heritage, panel, time_use, reports):
+    for module in (ce_giving, ce_giving_profile, ce_giving_models, ce_release, ce_food, ce_food_matching, ce_ledger,
+                   ce_calibration, ce_ingest, revisions, common_patterns, childcare, childcare_income, cps, cps_regression,
+                   heritage, panel, panel_imputation, time_use, day_types, reports):
         for attr in dir(module):
             fn = getattr(module, attr)
             if attr.startswith("run_") and callable(fn) and not attr.endswith("_reports"):
