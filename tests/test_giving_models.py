@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,12 +110,28 @@ def test_areas_that_allow_no_trend():
     assert exact.between + 0.1 == pytest.approx((2 / 3) * 4.5 ** 2)  # residuals -1.5, 3, -1.5 with one degree of freedom
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def interviews(seed):
+    """Made-up households with up to four interviews, some missing in between and some without a weight."""
+    draw = np.random.default_rng(seed)
+    ids = [10 * h + i for h in range(120) for i in (2, 3, 4, 5) if draw.random() < 0.6]
+    return pd.DataFrame({"newid": ids, "finlwt21": draw.choice([np.nan, 0.0, 1.0, 2.5], len(ids), p=[0.1, 0.1, 0.4, 0.4]),
+                         "fincbtxm": draw.choice([0.0, 100.0, 200.0, -50.0], len(ids)), "total": draw.choice([-5.0, 0.0, 0.0, 10.0, 70.0], len(ids))})
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd", 1, 2])
 def test_household_changes_against_loops(spark, data_root, name):
-    d = os.path.join(data_root, name)
-    found = {r.income_change: r for r in ce_giving_models.run_household_giving_changes(spark, d).collect()}
+    if isinstance(name, str):
+        d = os.path.join(data_root, name)
+        rows, found = units(spark, d), ce_giving_models.run_household_giving_changes(spark, d)
+    else:
+        rows = interviews(name)
+        features = spark.createDataFrame(rows.sample(frac=1, random_state=1).astype(object).where(rows.notna(), None).values.tolist(),
+                                         "newid long, finlwt21 double, fincbtxm double, total double")
+        found = ce_giving_models.household_giving_changes(features)
+        assert found.where("changes > 5").count() == 4
+    found = {r.income_change: r for r in found.collect()}
     households = defaultdict(list)
-    for r in units(spark, d).sort_values("newid").itertuples():
+    for r in rows.sort_values("newid").itertuples():
         households[r.newid // 10].append(r)
     steps = [(h, b.finlwt21, b.fincbtxm - a.fincbtxm, a.total, b.total) for h, rows in households.items()
              for a, b in zip(rows, rows[1:]) if b.finlwt21 > 0]
