@@ -43,7 +43,7 @@ BLOCK_IDS = 1 << 20
 LEAST_COUNT = 8
 END_OF_DOCUMENT = 0
 #: Parts of texts whose ids a task remembers.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 #: How the vocabulary writes a space.
 _SPACE = "\u0120"
 #: A space that white space or the end of the text follows.
