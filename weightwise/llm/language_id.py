@@ -190,7 +190,7 @@ def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     def keep(batches):
         for batch in batches:
-            known = [shared.value.predict(x)[2] for x in batch.column(place).to_pylist()]
+            known = [shared.value.predict(x.as_py())[2] for x in batch.column(place)]
             yield batch.filter(pa.array(known, type=pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

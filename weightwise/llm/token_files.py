@@ -43,13 +43,13 @@ BLOCK_IDS = 1 << 20
 LEAST_COUNT = 8
 END_OF_DOCUMENT = 0
 #: Parts of texts whose ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 #: How the vocabulary writes a space.
 _SPACE = "\u0120"
 #: A space that white space or the end of the text follows.
 _LOOSE_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
 #: Texts are encoded in portions of about so many bytes.
-PORTION_BYTES = 1 << 25
+PORTION_BYTES = 1 << 23
 _TRAILER = struct.Struct("<QQQ4s")
 _HASH_BITS = 18
 _NO_PAIR = np.uint64(2 ** 64 - 1)
