@@ -1,6 +1,13 @@
+import math
+import os
+import struct
+import zlib
+from collections import defaultdict
+
 import pytest
+import xxhash
 
-from weightwise.llm.sharding import assign_shards, shard_of
+from weightwise.llm.sharding import assign_shards, run_document_shards, shard_of
 
 SCHEMA = "doc_id long, text string, shard string, slot int"
 
@@ -32,3 +39,22 @@ def test_nulls_empty_tables_and_bad_weights(spark):
     assert assign_shards(spark.createDataFrame([], SCHEMA), [1, 1]).collect() == []
     with pytest.raises(ValueError):
         shard_of("doc_id", [0, 0])
+
+
+def test_every_row_against_plain_hashing(spark, data_root):
+    """All columns worked out row by row, with another library's hash."""
+    def draw(shard, key):
+        first = xxhash.xxh64_intdigest(struct.pack("<i", shard), seed=42)
+        return math.log(((xxhash.xxh64_intdigest(f"k{key}".encode(), seed=first) >> 11) + 0.5) / (1 << 53))
+
+    folder = os.path.join(data_root, "odd")
+    found = {r.doc_id: r for r in run_document_shards(spark, folder).collect()}
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text").collect()
+    slots = defaultdict(list)
+    for key, text in docs:
+        data, draws = (text or "").encode(), [draw(shard, key) for shard in range(25)]
+        row = found[key]
+        assert (row.size, row.text_crc32, row.law) == (len(data) + 8, zlib.crc32(data), "key")
+        assert (row.shard, row.grown_shard) == (draws.index(max(draws[:24])), draws.index(max(draws)))
+        slots[row.shard].append(row.slot)
+    assert len(found) == len(docs) and all(sorted(own) == list(range(len(own))) for own in slots.values())
