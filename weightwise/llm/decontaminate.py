@@ -7,36 +7,62 @@ left.  The passage leaks when its tiles cover enough of its words.  As tiles may
 lie in any order, shuffled and interrupted copies are found too.  Runs of equal
 length are found by Karp-Rabin fingerprints of all windows of that length.
 
-Documents stay where they are: the passages go to them, in blocks of bounded
-size, so nothing is shuffled and a document's cost does not depend on others.
+Both sides are tables that Spark joins by their seeds.  Documents are read once:
+a bitmap of fixed size, with a bit for every seed of the passages, goes to all
+tasks, and only the words within seeds that it knows move on.  For most
+documents that is nothing.  Documents with the same such words, as copies have,
+are compared once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.window import Window
 
-from weightwise.llm.tables import WORD, corpus_table
+from weightwise.llm.tables import corpus_table
+from weightwise.session import stage_table
 
 SEED_WORDS = 5
 COVERAGE = 0.8
-#: Words of test passages that are sent to the tasks at once.
-BLOCK_WORDS = 1_000_000
+#: The bitmap has two to this power bits (8 MB).  More seeds than bits make it pass more words, and lose none.
+BITMAP_POWER = 26
+#: Parts into which the rows of one key are dealt in joins.
+PARTS = 16
+#: Words whose codes a process remembers.
+KNOWN_WORDS = 1_000_000
+
+CODES = ArrayType(LongType())
 
 _WORDS = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def words_of(text: str) -> list[str]:
-    """Lower-case runs of letters, digits and underscores."""
-    return _WORDS.findall(text.lower())
+class _Codes(dict):
+    """The code of every word: its hash, never 0."""
+
+    def __missing__(self, word: str) -> int:
+        code = self[word] = xxhash.xxh64_intdigest(word) or 1
+        return code
+
+
+_codes = _Codes()
+
+
+def word_codes(text: str | None) -> np.ndarray:
+    """Codes of the lower-case runs of letters, digits and underscores; none for null."""
+    if len(_codes) > KNOWN_WORDS:
+        _codes.clear()
+    words = _WORDS.findall((text or "").lower())
+    return np.fromiter(map(_codes.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
 @lru_cache(maxsize=4096)
@@ -45,16 +71,19 @@ def _powers(n: int) -> np.ndarray:
         return np.cumprod(np.full(n, _BASE, dtype=np.uint64))
 
 
+def seed_prints(codes: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprint of every window of ``length`` codes, the same in every text."""
+    out = np.zeros(max(0, len(codes) - length + 1), dtype=np.uint64)
+    for i, power in enumerate(_powers(length)):
+        out += codes[i:i + len(out)] * power
+    return out
+
+
 def fingerprints(codes: np.ndarray, length: int) -> np.ndarray:
-    """Karp-Rabin fingerprint of every window of ``length`` codes."""
+    """Karp-Rabin fingerprint of every window of ``length`` codes, to compare with texts of as many codes."""
     n = len(codes) - length + 1
-    if n <= 0:
-        return np.empty(0, dtype=np.uint64)
-    out = np.zeros(n, dtype=np.uint64)
-    if length <= 8:
-        for i, power in enumerate(_powers(length)):
-            out += codes[i:i + n] * power
-        return out
+    if n <= 0 or length <= 8:
+        return seed_prints(codes, length)
     # Differences of a running sum, scaled to the same power.
     powers = _powers(1 << int(len(codes)).bit_length())[:len(codes)]
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(codes * powers)])
@@ -119,83 +148,146 @@ def greedy_tiles(passage: np.ndarray, document: np.ndarray, shortest: int) -> li
     return tiles
 
 
-class Passages:
-    """Test passages with an index of their seeds."""
-
-    def __init__(self, ids: list, texts: list[str | None], seed: int, coverage: float):
-        self.seed, self.coverage = seed, coverage
-        self.codes: dict[str, int] = {}
-        draw = np.random.default_rng(0)
-        self.ids, self.words = [], []
-        for name, text in zip(ids, texts):
-            words = words_of(text or "")
-            if len(words) >= seed:
-                for w in words:
-                    if w not in self.codes:
-                        self.codes[w] = int(draw.integers(1, 1 << 63))
-                self.ids.append(name)
-                self.words.append(np.array([self.codes[w] for w in words], dtype=np.uint64))
-        prints = [fingerprints(w, seed) for w in self.words]
-        every = np.concatenate([np.empty(0, dtype=np.uint64), *prints])
-        owner = np.repeat(np.arange(len(prints)), [len(p) for p in prints])
-        at = np.concatenate([np.empty(0, dtype=np.int64), *[np.arange(len(p)) for p in prints]]).astype(np.int64)
-        order = np.argsort(every, kind="stable")
-        self.prints, self.owner, self.at = every[order], owner[order], at[order]
-        self.seeds = np.unique(self.prints)
-
-    def leaks(self, text: str | None) -> list[tuple[object, float, int]]:
-        """The passages that the text holds: id, covered part, number of tiles."""
-        words = words_of(text or "")
-        if len(words) < self.seed or not len(self.seeds):
-            return []
-        code = self.codes.get
-        document = np.array([code(w, 0) for w in words], dtype=np.uint64)
-        known = np.concatenate([[0], np.cumsum(document != 0)])
-        starts = np.flatnonzero(known[self.seed:] - known[:-self.seed] == self.seed)
-        if not len(starts):
-            return []
-        prints = np.zeros(len(starts), dtype=np.uint64)
-        for i, power in enumerate(_powers(self.seed)):
-            prints += document[starts + i] * power
-        place = np.minimum(np.searchsorted(self.seeds, prints), len(self.seeds) - 1)
-        hit = self.seeds[place] == prints
-        starts, prints = starts[hit], prints[hit]
-        if not len(starts):
-            return []
-        mine = np.unique(prints)
-        first, last = np.searchsorted(self.prints, mine), np.searchsorted(self.prints, mine, side="right")
-        rows = np.concatenate([np.arange(a, b) for a, b in zip(first, last)])
-        found = []
-        for owner in np.unique(self.owner[rows]).tolist():
-            passage, own = self.words[owner], rows[self.owner[rows] == owner]
-            reach = np.zeros(len(passage), dtype=bool)
-            for i in range(self.seed):
-                reach[self.at[own] + i] = True
-            if reach.sum() < self.coverage * len(passage):
-                continue  # tiles lie within seeds
-            # Only words within the shared seeds can be tiled; a 0 separates what was apart.
-            near = np.zeros(len(document) + 1, dtype=bool)
-            shared = starts[np.isin(prints, self.prints[own])]
-            for i in range(self.seed):
-                near[shared + i] = True
-            keep = near.copy()
-            keep[1:] |= near[:-1]
-            part = np.where(near, np.append(document, np.uint64(0)), np.uint64(0))[keep]
-            tiles = greedy_tiles(passage, part, self.seed)
-            covered = sum(length for _, _, length in tiles) / len(passage)
-            if covered >= self.coverage:
-                found.append((self.ids[owner], covered, len(tiles)))
-        return found
-
-
-def _blocks(tests: DataFrame, key: str, text: str, seed: int, coverage: float) -> Iterator[Passages]:
-    """The passages in blocks of about ``BLOCK_WORDS`` words, one at a time."""
-    tests = tests.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    words = tests.agg(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] or 0
-    n = 1 + words // BLOCK_WORDS
-    for block in range(n):
-        rows = tests.where(F.pmod(F.xxhash64("key", "text"), F.lit(n)) == block).collect()
-        yield Passages([r.key for r in rows], [r.text for r in rows], seed, coverage)
+def words_within(codes: np.ndarray, windows: list[tuple[np.ndarray, int]]) -> np.ndarray:
+    """The codes inside windows, given as starts and length, with a 0 behind each run of them."""
+    near = np.zeros(len(codes) + 1, dtype=bool)
+    for starts, length in windows:
+        for i in range(length):
+            near[starts + i] = True
+    keep = near.copy()
+    keep[1:] |= near[:-1]
+    return np.where(near, np.append(codes, np.uint64(0)), np.uint64(0))[keep]
+
+
+def tiling(passage: np.ndarray, document: np.ndarray, seed: int = SEED_WORDS) -> tuple[float, int]:
+    """Which part of the passage the document covers, and with how many tiles.
+
+    A passage shorter than a seed is covered as a whole or not at all.
+    """
+    seed = min(seed, len(passage))
+    starts = np.flatnonzero(np.isin(seed_prints(document, seed), seed_prints(passage, seed)))
+    tiles = greedy_tiles(passage, words_within(document, [(starts, seed)]), seed)
+    return sum(length for _, _, length in tiles) / len(passage), len(tiles)
+
+
+def _signed(codes: np.ndarray) -> np.ndarray:
+    return codes.view(np.int64)
+
+
+def _read_passages(tests: DataFrame, key: str, text: str, seed: int) -> DataFrame:
+    """Each test item with its passage's digest, word codes, seed length and seeds; items without words are left out."""
+
+    def read(batches):
+        for batch in batches:
+            rows = []
+            for item, body in zip(batch.column("item"), batch.column("text")):
+                codes = word_codes(body.as_py())
+                if len(codes):
+                    length = min(seed, len(codes))
+                    rows.append((item.as_py(), blake2b(codes.tobytes(), digest_size=16).digest(), _signed(codes), length,
+                                 _signed(seed_prints(codes, length))))
+            columns = zip(*rows) if rows else [[]] * 5
+            types = [batch.schema.field("item").type, pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), type=t) for c, t in zip(columns, types)],
+                                             names=["item", "passage", "words", "length", "seeds"])
+
+    tests = tests.select(F.col(key).alias("item"), F.col(text).alias("text"))
+    schema = (tests.select("item").schema.add("passage", "binary").add("words", CODES).add("length", "integer")
+              .add("seeds", CODES))
+    return stage_table(tests.mapInArrow(read, schema), "passages")
+
+
+def _bitmap(passages: DataFrame) -> np.ndarray:
+    """A bit for every value that the first bits of a seed can have, set if a passage has such a seed."""
+    place = F.shiftrightunsigned("seed", 64 - BITMAP_POWER)
+    rows = (passages.select(F.explode("seeds").alias("seed")).select(place.alias("place"))
+            .groupBy(F.shiftright("place", 6).alias("at"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toPandas())
+    bitmap = np.zeros(1 << (BITMAP_POWER - 6), dtype=np.uint64)
+    bitmap[rows["at"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    return bitmap
+
+
+def _shared_words(docs: DataFrame, row: Column, text: str, passages: DataFrame) -> DataFrame:
+    """``row`` of each document with the words that it may share with passages, their digest and seeds; null if none."""
+    lengths = sorted(r.length for r in passages.select("length").distinct().collect())
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(passages))
+
+    def shared(body: str | None):
+        codes, windows, seeds = word_codes(body), [], []
+        for length in lengths:
+            prints = seed_prints(codes, length)
+            place = prints >> np.uint64(64 - BITMAP_POWER)
+            starts = np.flatnonzero(bitmap.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
+            if len(starts):
+                windows.append((starts, length))
+                seeds.append(prints[starts])
+        if not windows:
+            return None, None, None
+        words = words_within(codes, windows)
+        return blake2b(words.tobytes(), digest_size=16).digest(), _signed(words), _signed(np.unique(np.concatenate(seeds)))
+
+    def read(batches):
+        for batch in batches:
+            found = [shared(body.as_py()) for body in batch.column("text")]
+            columns = zip(*found) if found else [[]] * 3
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), *[pa.array(list(c), type=t) for c, t in
+                                        zip(columns, [pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())])]],
+                names=["row", "content", "words", "seeds"])
+
+    docs = docs.select(row.alias("row"), F.col(text).alias("text"))
+    return docs.mapInArrow(read, docs.select("row").schema.add("content", "binary").add("words", CODES)
+                           .add("seeds", CODES))
+
+
+def _spread_join(many: DataFrame, few: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+    """Join by ``key``, with the rows of one key in ``many`` dealt over several tasks by ``by``."""
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
+    return (many.withColumn("part", F.pmod(F.xxhash64(by), F.lit(PARTS)))
+            .join(few.withColumn("part", parts), [key, "part"], how).drop("part"))
+
+
+def _rare_seeds(passages: DataFrame, hits: DataFrame, coverage: float) -> DataFrame:
+    """The seeds of each passage that suffice to find every document that holds it.
+
+    Tiles that cover enough words hold at least one seed for every seed length of
+    words.  A passage's most frequent seeds, one fewer than that, can be left out,
+    so that common phrases do not lead to every passage that uses them.
+    """
+    least = F.ceil(F.lit(coverage) * F.size("words") / F.col("length") - F.lit(1e-9))
+    most_frequent = Window.partitionBy("passage").orderBy(F.desc("documents"), "seed")
+    return (passages.select("passage", least.alias("least"), F.explode("seeds").alias("seed"))
+            .groupBy("passage", "least", "seed").agg(F.count("*").alias("places"))
+            .join(hits.groupBy("seed").agg(F.count("*").alias("documents")), "seed", "left")
+            .withColumn("documents", F.coalesce("documents", F.lit(0)))
+            .withColumn("ahead", F.sum("places").over(most_frequent.rowsBetween(Window.unboundedPreceding, 0)))
+            .where("ahead >= least").select("seed", "passage"))
+
+
+def _leaks(found: DataFrame, passages: DataFrame, seed: int, coverage: float) -> DataFrame:
+    """One row per digest of shared words and passage that they cover: ``content``, ``passage``, ``coverage``, ``tiles``."""
+    contents = stage_table(found.where("content is not null").select("content", "words", "seeds").dropDuplicates(["content"]),
+                           "shared-words")
+    passages = passages.drop("item").dropDuplicates(["passage"])
+    hits = contents.select("content", F.explode("seeds").alias("seed"))
+    pairs = _spread_join(hits, _rare_seeds(passages, hits, coverage), "seed", "content").select("content", "passage").distinct()
+    pairs = pairs.join(contents.select("content", F.col("words").alias("document")), "content")
+    pairs = _spread_join(pairs, passages.select("passage", "words"), "passage", "content")
+
+    def compare(batches):
+        for batch in batches:
+            rows = []
+            for content, passage, document, words in zip(*(batch.column(c) for c in ("content", "passage", "document", "words"))):
+                part, tiles = tiling(*(x.values.to_numpy().view(np.uint64) for x in (words, document)), seed)
+                if part >= coverage:
+                    rows.append((content.as_py(), passage.as_py(), part, tiles))
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), type=t) for c, t in
+                                              zip(columns, [pa.binary(), pa.binary(), pa.float64(), pa.int64()])],
+                                             names=["content", "passage", "coverage", "tiles"])
+
+    return stage_table(pairs.mapInArrow(compare, "content binary, passage binary, coverage double, tiles long"), "leaks")
 
 
 def leaked_passages(docs: DataFrame, tests: DataFrame, key: str = "doc_id", text: str = "text",
@@ -203,37 +295,32 @@ def leaked_passages(docs: DataFrame, tests: DataFrame, key: str = "doc_id", text
                     coverage: float = COVERAGE) -> DataFrame:
     """One row per document and test passage it holds: both keys, covered part, number of tiles.
 
-    Null and empty texts hold nothing; passages shorter than a seed are left
-    out, as they prove nothing.  Repeated rows on either side give repeated rows.
+    Null and empty texts hold nothing, and nothing holds a passage without
+    words.  A passage shorter than a seed leaks where all its words stand in a
+    row; leave such items out of ``tests`` if they are too common to prove
+    anything.  Repeated rows on either side give repeated rows.
     """
-    schema = docs.select(key).schema.add(test_key, tests.schema[test_key].dataType).add("coverage", "double").add("tiles", "long")
-    result = None
-    for block in _blocks(tests, test_key, test_text, seed_words, coverage):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def search(batches, shared=shared):
-            for batch in batches:
-                yield pd.DataFrame([(name, *leak) for name, body in zip(batch[key], batch[text])
-                                    for leak in shared.value.leaks(body)], columns=schema.names)
-
-        found = docs.select(key, text).mapInPandas(search, schema)
-        result = found if result is None else result.union(found)
-    return result
+    passages = _read_passages(tests, test_key, test_text, seed_words)
+    found = stage_table(_shared_words(docs, F.struct(F.col(key).alias("key")), text, passages).where("content is not null"), "holders")
+    leaks = _leaks(found, passages, seed_words, coverage).join(passages.select("item", "passage"), "passage")
+    holders = found.select("row.key", "content", F.col("_metadata.row_index").alias("place"))
+    return (_spread_join(holders, leaks, "content", "place")
+            .select(F.col("key").alias(key), F.col("item").alias(test_key), "coverage", "tiles"))
 
 
 def without_leaks(docs: DataFrame, tests: DataFrame, text: str = "text", test_key: str = "item_id",
                   test_text: str = "text", seed_words: int = SEED_WORDS, coverage: float = COVERAGE) -> DataFrame:
-    """The documents that hold none of the test passages, with all their columns."""
-    place = docs.columns.index(text)
-    for block in _blocks(tests, test_key, test_text, seed_words, coverage):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+    """The documents that hold none of the test passages, with all their columns.
 
-        def keep(batches, shared=shared):
-            for batch in batches:
-                yield batch.filter(pa.array([not shared.value.leaks(x) for x in batch.column(place).to_pylist()], type=pa.bool_()))
-
-        docs = docs.mapInArrow(keep, docs.schema)
-    return docs
+    Passages and documents are compared as in ``leaked_passages``.
+    """
+    passages = _read_passages(tests, test_key, test_text, seed_words)
+    every = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    found = stage_table(_shared_words(docs, every, text, passages), "documents-with-shared-words")
+    leaks = _leaks(found, passages, seed_words, coverage).select("content").distinct()
+    holders = found.where("content is not null").select("row", "content", F.col("_metadata.row_index").alias("place"))
+    clean = found.where("content is null").select("row").union(_spread_join(holders, leaks, "content", "place", "left_anti").select("row"))
+    return clean.select("row.*")
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
