@@ -38,7 +38,7 @@ BITMAP_POWER = 26
 #: Parts into which the rows of one key are dealt in joins.
 PARTS = 16
 #: Words whose codes a process remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 1 << 16
 
 CODES = ArrayType(LongType())
 
