@@ -99,7 +99,10 @@ class Encoder:
         ids = pa.array([*map(self.known.get, distinct), *heads], pa.large_binary()).take(pa.array(place))
         _, ends, data = ids.buffers()
         ends = np.frombuffer(ends, "<i8")[starts].tolist()
-        return [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
+        found = [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
+        del ids, data, coded, distinct
+        pa.default_memory_pool().release_unused()
+        return found
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
