@@ -2,6 +2,7 @@
 against reference SQL, brute force and results worked out by hand."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -106,6 +107,23 @@ def test_a_day_by_hour(spark):
     assert found == {(4, 5): (15.0, 25.0), (5, 5): (7.5, 25.0), (3, 5): (15.0, 25.0), (4, 6): (22.5, 75.0)}
 
 
+def test_an_activity_taken_up_again_counts_once_an_hour(spark):
+    rows = [{"rectype": 2, "caseid": 1, "wt06": 2.0}, {"rectype": 2, "caseid": 2, "wt06": 2.0},
+            *[{"rectype": 3, "caseid": c, "actline": i, "activity": a, "duration": d}
+              for c in (1, 2) for i, (a, d) in enumerate([(7, 30), (8, 10), (7, 40), (8, 20), (7, 10 * c)])]]
+    found = {(r.hour, r.activity): (r.minutes, r.pct_doing) for r in time_use.activity_by_hour(table(spark, "time_use_records", rows)).collect()}
+    assert found == {(4, 7): (50.0, 100.0), (4, 8): (10.0, 100.0), (5, 7): (35.0, 100.0), (5, 8): (20.0, 100.0)}
+
+
+def test_a_task_takes_a_bounded_number_of_diary_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(time_use, "ROWS_PER_TASK", 10, raising=False)
+    rows = [{"rectype": t, "caseid": c, "wt06": 1.0, "actline": t, "activity": 5, "duration": 60} for c in range(600) for t in (2, 3)]
+    profile = time_use.activity_by_hour(table(spark, "time_use_records", rows))
+    profile.explain()
+    assert re.search(r"hashpartitioning\(caseid#\d+L, 120\)", capsys.readouterr().out)
+    assert [tuple(r) for r in profile.collect()] == [(4, 5, 60.0, 100.0)]
+
+
 def write(folder, name, text):
     (folder / name).mkdir()
     (folder / name / "part.csv").write_text(text)
