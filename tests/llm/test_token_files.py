@@ -84,3 +84,24 @@ def test_no_frequent_pair_is_left(vocabulary, data_root):
                 counts[pair] += 1
                 last[pair] = at
         assert max(counts.values()) < token_files.LEAST_COUNT
+
+
+def test_recurring_words_are_encoded_once(vocabulary, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 50)
+    encoder, plain, asked = Encoder(vocabulary), Tokenizer.from_str(vocabulary), []
+    remember = encoder._remember
+    monkeypatch.setattr(encoder, "_remember", lambda parts: (asked.extend(parts), remember(parts)))
+    for i in range(20):
+        text = "so the same words " + " ".join(f"new{i}x{j}" for j in range(30))
+        assert np.frombuffer(encoder.encode(pa.array([text]))[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert [asked.count(word) for word in ("the", "same", "words")] == [1, 1, 1]
+    assert len(encoder.known) < 120
+
+
+def test_a_rule_is_expanded_once(monkeypatch):
+    ids = np.tile(np.random.default_rng(1).integers(0, 50_000, 100, dtype=np.uint32), 500)
+    rules, symbols = repair(ids)
+    done, by_level = [], token_files._by_level
+    monkeypatch.setattr(token_files, "_by_level", lambda r, s: (done.extend(s.tolist()), by_level(r, s))[1])
+    assert (expand(rules, symbols) == ids).all()
+    assert len(done) == len(set(done)) == len(set(symbols[symbols >= token_files.FIRST_RULE].tolist()))

@@ -91,12 +91,16 @@ class Encoder:
         # No space precedes a text's first part, so it has ids of its own.
         heads = self._ids([distinct[i] for i in place[first].tolist()])
         place[first] = len(distinct) + np.arange(len(heads))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         used = np.zeros(len(distinct) + len(heads), dtype=bool)
         used[place] = True
-        self._remember([p for p, inside in zip(distinct, used.tolist()) if inside and p not in self.known])
-        ids = pa.array([*map(self.known.get, distinct), *heads], pa.large_binary()).take(pa.array(place))
+        found = list(map(self.known.get, distinct))
+        if len(self.known) > REMEMBERED:  # go on with the parts that these texts have again
+            self.known = {p: x for p, x in zip(distinct, found) if x is not None}
+        new = [i for i, (x, inside) in enumerate(zip(found, used.tolist())) if x is None and inside]
+        self._remember([distinct[i] for i in new])
+        for i in new:
+            found[i] = self.known[distinct[i]]
+        ids = pa.array([*found, *heads], pa.large_binary()).take(pa.array(place))
         _, ends, data = ids.buffers()
         ends = np.frombuffer(ends, "<i8")[starts].tolist()
         found = [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
@@ -163,18 +167,20 @@ def repair(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         waits[:] = False
         if len(runs):
             waits[at[skipped]] = True
-        at, which, pairs = at[which < len(frequent)], which[which < len(frequent)], pairs[which < len(frequent)]
+        maybe = np.flatnonzero(which < len(frequent))
+        at, which, pairs = at[maybe], which[maybe], pairs[maybe]
         waits[at] = True
-        found = frequent[which] == pairs
+        found = np.flatnonzero(frequent[which] == pairs)
         at, which = at[found], which[found]
 
         order = np.empty(len(frequent), dtype=np.int32)
         order[np.argsort(counts, kind="stable")] = np.arange(1, len(frequent) + 1, dtype=np.int32)
         ranks = np.zeros(len(symbols) + 1, dtype=np.int32)  # one place on, so that each has two neighbours
         ranks[at + 1] = order[which]
-        chosen = (ranks[at + 1] > ranks[at]) & (ranks[at + 1] > ranks[np.minimum(at + 2, len(symbols))])
+        own = order[which]
+        chosen = np.flatnonzero((own > ranks[at]) & (own > ranks[np.minimum(at + 2, len(symbols))]))
         used = np.bincount(which[chosen], minlength=len(frequent)) >= LEAST_COUNT
-        chosen &= used[which]
+        chosen = chosen[used[which[chosen]]]
         made = np.flatnonzero(used)
         names = np.zeros(len(frequent), dtype=np.uint32)
         names[made] = FIRST_RULE + total + np.arange(len(made))
@@ -186,6 +192,7 @@ def repair(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         waits[place] = waits[np.maximum(place, 1) - 1] = True
         keep = np.ones(len(symbols), dtype=bool)
         keep[place + 1] = False
+        keep = np.flatnonzero(keep)
         symbols, waits = symbols[keep], waits[keep]
     return np.concatenate(rules), symbols
 
@@ -200,6 +207,21 @@ def rule_lengths(rules: np.ndarray) -> np.ndarray:
 
 
 def expand(rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Undo the rules: each one that occurs is expanded once and copied to all its places."""
+    occurs = np.zeros(len(rules), dtype=bool)
+    occurs[symbols[symbols >= FIRST_RULE] - FIRST_RULE] = True
+    used = np.flatnonzero(occurs)
+    # All ids, then what the rules stand for; where each symbol's part begins there, and its length.
+    pool = np.concatenate([np.arange(FIRST_RULE, dtype=np.uint32), _by_level(rules, (FIRST_RULE + used).astype(np.uint32))])
+    begins, lengths = np.arange(FIRST_RULE + len(rules)), np.ones(FIRST_RULE + len(rules), dtype=np.int64)
+    lengths[FIRST_RULE:] = rule_lengths(rules)
+    begins[FIRST_RULE + used] = FIRST_RULE + np.cumsum(lengths[FIRST_RULE + used]) - lengths[FIRST_RULE + used]
+    own = lengths[symbols]
+    ends = np.cumsum(own)
+    return pool[np.repeat(begins[symbols] - ends + own, own) + np.arange(own.sum())]
+
+
+def _by_level(rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Undo the rules, all of one level at a time."""
     while True:
         made = symbols >= FIRST_RULE
